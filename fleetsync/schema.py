@@ -111,9 +111,31 @@ FILES_SCHEMA = T.StructType(
     ]
 )
 
-# One row per import run, appended to the run log and partitioned by month.
-RUN_SCHEMA = T.StructType(
+RUN_COLUMNS: list[str] = [
+    "run_at",
+    "source_file",
+    "level",
+    "outcome",
+    "message",
+    "staged",
+    "rejected",
+    "deleted",
+    "updated",
+    "inserted",
+    "touched",
+    "month",
+]
+
+# One row per commit of a stored table: which data folder makes up the table
+# after it, the last id handed out, and for imports the run's outcome and
+# counts. Import commits double as the run log, partitioned by month.
+LOG_SCHEMA = T.StructType(
     [
+        T.StructField("batch_id", T.LongType(), False),
+        T.StructField("kind", T.StringType(), False),
+        T.StructField("mode", T.StringType(), False),
+        T.StructField("data_path", T.StringType(), True),
+        T.StructField("last_id", T.LongType(), False),
         T.StructField("run_at", T.TimestampNTZType(), False),
         T.StructField("source_file", T.StringType(), True),
         T.StructField("level", T.StringType(), False),
@@ -125,26 +147,10 @@ RUN_SCHEMA = T.StructType(
         T.StructField("updated", T.LongType(), False),
         T.StructField("inserted", T.LongType(), False),
         T.StructField("touched", T.LongType(), False),
-        T.StructField("batch_id", T.LongType(), False),
         T.StructField("month", T.StringType(), False),
     ]
 )
 
-RUN_COLUMNS: list[str] = [
-    "run_at",
-    "source_file",
-    "level",
-    "outcome",
-    "message",
-    "staged",
-    "rejected",
-    "deleted",
-    "updated",
-    "inserted",
-    "touched",
-    "month",
-]
-
 # Run outcomes, as the scheduled import reports them.
 OUTCOME_SUCCESS = 0
 OUTCOME_NO_FILE = 1

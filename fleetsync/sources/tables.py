@@ -37,12 +37,3 @@ def printer_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def printer_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "printer_history").select(*TABLE_COLUMNS)
-
-
-def files_in_arrival_order(files: DataFrame) -> list[tuple[str, object]]:
-    """``(source_file, landed_at)`` of each delivered file, oldest arrival first.
-
-    This is the file catalogue (one small row per delivered file), not data.
-    """
-    rows = files.select("source_file", "landed_at").orderBy("landed_at", "source_file").collect()
-    return [(r["source_file"], r["landed_at"]) for r in rows]
