@@ -161,18 +161,30 @@ class StoredTable:
 
     def commit(self, commit: Commit) -> None:
         """Append the commit record: the single step that makes a write visible."""
-        row = self.spark.createDataFrame([commit.as_row()], LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").partitionBy("month").parquet(self.log_dir)
-        self._load().append(
-            {
-                "batch_id": commit.batch_id,
-                "kind": commit.kind,
-                "mode": commit.mode,
-                "data_path": commit.data_path,
-                "last_id": commit.last_id,
-                "source_file": commit.source_file,
-            }
-        )
+        self.commit_many([commit])
+
+    def commit_many(self, commits: list[Commit]) -> None:
+        """Append several commit records in one write, so they become visible together.
+
+        A catch-up that applies many files in one pass records one run row
+        per file this way; the rows of one call share a single data file per
+        month and so appear all at once or not at all.
+        """
+        if not commits:
+            return
+        rows = self.spark.createDataFrame([c.as_row() for c in commits], LOG_SCHEMA)
+        rows.repartition(1, "month").write.mode("append").partitionBy("month").parquet(self.log_dir)
+        for commit in commits:
+            self._load().append(
+                {
+                    "batch_id": commit.batch_id,
+                    "kind": commit.kind,
+                    "mode": commit.mode,
+                    "data_path": commit.data_path,
+                    "last_id": commit.last_id,
+                    "source_file": commit.source_file,
+                }
+            )
 
     def next_batch(self) -> int:
         head = self.head()
