@@ -19,13 +19,8 @@ from fleetsync.operators.reports import find_duplicates
 from fleetsync.sources.csv import write_csv
 from fleetsync.sources.store import REPLACE, Commit, StoredTable
 
-# Cluster keys a table may be compacted by, with the sort direction.
-CLUSTER_KEYS = {
-    "id": F.asc("id"),
-    "serial_number": F.asc("serial_number"),
-    "entity": F.asc("entity"),
-    "offline": F.desc("offline"),
-}
+# Cluster keys a table may be compacted by, and whether the key sorts descending.
+CLUSTER_KEYS = {"id": False, "serial_number": False, "entity": False, "offline": True}
 
 # Target number of rows per compacted file.
 ROWS_PER_FILE = 2_000_000
@@ -45,7 +40,7 @@ def _unexpired(t: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
 
 def _sorted_files(t: DataFrame, cluster_by: str, rows: int) -> DataFrame:
     """Range-partition by the key into about ``rows / ROWS_PER_FILE`` files, each sorted."""
-    order = CLUSTER_KEYS[cluster_by]
+    order = F.desc(cluster_by) if CLUSTER_KEYS[cluster_by] else F.asc(cluster_by)
     files = max(1, -(-rows // ROWS_PER_FILE))
     return t.repartitionByRange(files, order).sortWithinPartitions(order)
 
