@@ -27,14 +27,33 @@ _ISO = (
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 )
 
+# Text made only of printable ASCII characters.
+_PRINTABLE_ASCII = r"^[\x20-\x7E]*$"
+
+# Rewrites an ISO text that has a time into "date time", cutting fraction
+# digits past the sixth and dropping the zone; applied only after _ISO matched.
+_WITH_TIME = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)[0-9]*"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+)
+
 # Day-first format accepted by parse_timestamp when the caller asks for it.
 DAY_FIRST = "dd/MM/yyyy"
 
 
 def strip_units(c: Column | str) -> Column:
-    """Remove every ``days``, then every ``day``, ignoring case and accents."""
-    col = F.collate(as_column(c), UNIT_COLLATION)
-    return plain(F.replace(F.replace(col, F.lit("days"), F.lit("")), F.lit("day"), F.lit("")))
+    """Remove every ``days``, then every ``day``, ignoring case and accents.
+
+    Printable ASCII text, nearly every exported value, takes a
+    case-insensitive regular expression, which matches exactly what the
+    accent- and case-blind collation matches on those characters; only other
+    text pays for the collation-aware search.
+    """
+    col = as_column(c)
+    ascii_path = F.regexp_replace(F.regexp_replace(col, r"(?i)days", ""), r"(?i)day", "")
+    collated = F.collate(col, UNIT_COLLATION)
+    unicode_path = plain(F.replace(F.replace(collated, F.lit("days"), F.lit("")), F.lit("day"), F.lit("")))
+    return F.when(col.rlike(_PRINTABLE_ASCII), ascii_path).otherwise(unicode_path)
 
 
 def parse_days(c: Column | str) -> Column:
@@ -52,20 +71,8 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     such as ``2026-02-30`` give NULL.
     """
     t = trim_spaces(c)
-    date = F.regexp_extract(t, _ISO, 1)
-    hm = F.regexp_extract(t, _ISO, 2)
-    sec = F.regexp_extract(t, _ISO, 3)
-    frac = F.regexp_extract(t, _ISO, 4)
-    clock = F.when(
-        hm != "",
-        F.concat(
-            F.lit(" "),
-            hm,
-            F.when(sec != "", F.concat(F.lit(":"), sec)).otherwise(F.lit("")),
-            F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        ),
-    ).otherwise(F.lit(""))
-    return F.when(t.rlike(_ISO), F.concat(date, clock).try_cast("timestamp_ntz"))
+    rewritten = F.regexp_replace(t, _WITH_TIME, "$1 $2")
+    return F.when(t.rlike(_ISO), rewritten.try_cast("timestamp_ntz"))
 
 
 def parse_with_format(c: Column | str, fmt: str) -> Column:
