@@ -9,6 +9,7 @@ and compaction in one read and one write.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -89,16 +90,17 @@ def _commit_rewrite(
 
 
 def publish(feed: DataFrame, target: str, view: str) -> DataFrame:
-    """Write ``feed`` to ``target`` as Parquet and as CSV, register ``view``, return the Parquet copy.
+    """Export ``feed`` under ``target`` as Parquet and as CSV, register ``view``, return the Parquet copy.
 
-    Each export replaces the previous one at the same target. The view reads
-    the Parquet export, so dashboards see exactly the published rows.
+    Each export goes to a new folder ``<target>/export-<time>-<id>/`` holding
+    ``parquet/`` and ``csv/``; the view is switched to the new export only
+    once both are complete, so an export replaces the previous one for
+    every reader without deleting anything a reader may still be using.
     """
     spark = feed.sparkSession
-    parquet_path = f"{target.rstrip('/')}/parquet"
-    csv_path = f"{target.rstrip('/')}/csv"
-    feed.write.mode("overwrite").parquet(parquet_path)
-    published = spark.read.parquet(parquet_path)
-    write_csv(published, csv_path)
+    folder = f"{target.rstrip('/')}/export-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    feed.write.parquet(f"{folder}/parquet")
+    published = spark.read.parquet(f"{folder}/parquet")
+    write_csv(published, f"{folder}/csv")
     published.createOrReplaceTempView(view)
     return spark.table(view)

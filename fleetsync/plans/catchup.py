@@ -13,6 +13,7 @@ With ``chunk_files=1`` this is exactly the one-file-per-run daily import.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -140,7 +141,8 @@ def replay_history(
 def _quarantine(table: StoredTable, lines: DataFrame, batch: int) -> None:
     """Keep the chunk's invalid lines, with their reason, beside the table."""
     rejected = with_reason(lines).where(F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").parquet(f"{quarantine_path(table)}/batch={batch}")
+    attempt = uuid.uuid4().hex[:12]
+    rejected.write.parquet(f"{quarantine_path(table)}/batch={batch}/attempt={attempt}")
 
 
 def catch_up(

@@ -15,6 +15,7 @@ ones the log already holds, which is how a stopped catch-up resumes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -114,8 +115,7 @@ def import_snapshot(
             (
                 tagged.where(F.col("reason").isNotNull())
                 .withColumn("source_file", F.lit(source_file))
-                .write.mode("append")
-                .parquet(f"{quarantine_path(table)}/batch={batch}")
+                .write.parquet(f"{quarantine_path(table)}/batch={batch}/attempt={uuid.uuid4().hex[:12]}")
             )
         result = ImportResult(source_file, OUTCOME_SUCCESS, staged, rejected)
         try:

@@ -77,8 +77,7 @@ def read_snapshot_stream(
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as UTF-8 CSV with one header line; quotes where needed, NULL as empty."""
     (
-        df.write.mode("overwrite")
-        .option("header", "true")
+        df.write.option("header", "true")
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')

@@ -130,6 +130,14 @@ def test_publish_writes_parquet_csv_and_view(spark):
     maintenance.publish(reports.bi_feed(t.limit(1)), target, "painel_teste")
     assert spark.table("painel_teste").count() == 1
     path = target[len("file:"):] if target.startswith("file:") else target
-    csv_back = spark.read.schema(out.schema).option("header", True).option("escape", '"').csv(f"{path}/csv")
-    assert csv_back.count() == 1
-    assert os.path.isdir(f"{path}/parquet")
+    exports = sorted(os.listdir(path))
+    assert len(exports) == 2
+    counts = []
+    for e in exports:
+        parquet_back = spark.read.parquet(f"{path}/{e}/parquet")
+        csv_back = spark.read.schema(out.schema).option("header", True).option("escape", '"').csv(
+            f"{path}/{e}/csv"
+        )
+        assert sorted(map(tuple, csv_back.collect()), key=str) == sorted(map(tuple, parquet_back.collect()), key=str)
+        counts.append(parquet_back.count())
+    assert sorted(counts) == [1, 2]
