@@ -57,12 +57,17 @@ class _Hashes(dict):
 _hashes = _Hashes()
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words, in order."""
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingles(text: bytes) -> np.ndarray:
     """Sorted distinct hashes of a text's five-word shingles, or of its whole sequence if shorter."""
     words = text.lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    hashed = word_hashes(words)
     length = min(SHINGLE, len(words))
     mixed = np.full(len(words) - length + 1, length, np.uint64)
     for i in range(length):
