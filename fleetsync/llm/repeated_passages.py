@@ -37,6 +37,10 @@ SHARD_BYTES = 8 << 20
 
 PHRASES = "shard long, phrase long, n int"
 SHARDS = "doc_id long, copy int, text binary, late array<int>, n_words long, kept_sha256 string, key long, check int, start int"
+SEARCHED = pa.schema([
+    ("doc_id", pa.int64()), ("copy", pa.int32()), ("text", pa.binary()), ("late", pa.list_(pa.int32())), ("n_words", pa.int64()),
+    ("kept_sha256", pa.string()), ("key", pa.int64()), ("check", pa.int32()), ("start", pa.int32()),
+])
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -107,10 +111,11 @@ def _note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _locate(texts: list[list[bytes]], hashed: list[np.ndarray], recurring: np.ndarray) -> list[np.ndarray]:
     """Starts of the windows of each text that hold a recurring phrase, found with one automaton."""
     automaton = ahocorasick.Automaton()
-    for words, hashes in zip(texts, hashed):
-        places, phrases = noted_phrases(hashes)
-        for place in places[np.isin(phrases, recurring)].tolist():
-            automaton.add_word(f" {b' '.join(words[place:place + PHRASE]).decode('latin-1')} ", PHRASE)
+    noted = [noted_phrases(h) for h in hashed]
+    owner = np.repeat(np.arange(len(texts)), [len(places) for places, _ in noted])
+    known = np.isin(np.concatenate([phrases for _, phrases in noted]), recurring)
+    for i, place in zip(owner[known].tolist(), np.concatenate([places for places, _ in noted])[known].tolist()):
+        automaton.add_word(f" {b' '.join(texts[i][place:place + PHRASE]).decode('latin-1')} ", PHRASE)
     nothing = np.zeros(0, np.int64)
     if not len(automaton):
         return [nothing] * len(texts)
@@ -135,6 +140,8 @@ def _search(shard: pa.Table, phrases: pa.Table) -> pa.Table:
     """One shard: finished documents, documents with possible repeats, and their distinct windows."""
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, raw = shard["doc_id"].combine_chunks(), text_bytes(shard["text"])
+    if not raw:
+        return pa.Table.from_batches([], SEARCHED)
     texts = [t.split() for t in raw]
     hashed = [word_hashes(w) for w in texts]
     starts = _locate(texts, hashed, phrases["phrase"].to_numpy().view(np.uint64))
