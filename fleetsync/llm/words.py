@@ -16,7 +16,10 @@ SPACES = r"[\x20\x09-\x0D]+"
 SLICE_BYTES = 8 << 20
 
 # Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+
+# Texts handed to the tokenizer at once; what it returns takes about a kilobyte for each.
+ENCODED_AT_ONCE = 10_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -76,7 +79,10 @@ class TextEncoder:
         self._forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = []
+        for a in range(0, len(texts), ENCODED_AT_ONCE):
+            ids += [e.ids for e in self.tokenizer.encode_batch_fast(texts[a:a + ENCODED_AT_ONCE], add_special_tokens=False)]
+        return ids
 
     def _words_stand_alone(self) -> bool:
         words = ["The", "end", ",", "it's", "'s", "42", "é́", "́x", "<|endoftext|>", "..."]
