@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsync.llm.benchmark_leaks import drop_leaks
 from fleetsync.llm.mixing import mix_documents
 from fleetsync.llm.near_duplicates import keep_one_of_each
-from fleetsync.llm.quality import keep_good, labelled_texts, train_quality
+from fleetsync.llm.quality import keep_good, train_quality, training_labels
 from fleetsync.llm.token_files import encode_documents
 from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
@@ -23,7 +23,7 @@ MIX_SHARE = 0.8
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, accepts."""
-    return keep_good(docs, train_quality(labelled_texts(spark, sf_dir)))
+    return keep_good(docs, train_quality(docs, training_labels(spark, sf_dir)))
 
 
 def distinct_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -153,19 +153,25 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train_quality(labelled: DataFrame, rows_per_class: int = TRAIN_ROWS_PER_CLASS) -> ByteNetwork:
-    """Trains a network on a bounded sample of labelled texts (columns ``doc_id``, ``text``, ``quality``).
-
-    Of each class, the ``rows_per_class`` rows whose ids hash lowest are taken,
-    from texts of at most ``TRAIN_TEXT_BYTES`` bytes; this is all the driver
-    receives. Rows without a label or text are left out. Without any rows of
-    a class the network scores every text alike, as the class that exists.
+def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAIN_ROWS_PER_CLASS) -> ByteNetwork:
+    """Trains a network on a bounded sample of labelled texts.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``quality``. Of each class, the ``rows_per_class`` labels whose ids hash lowest are taken,
+    and their texts of at most ``TRAIN_TEXT_BYTES`` bytes are all that the driver
+    receives. Labels other than 0 and 1 and documents without a text are left
+    out. Without any rows of a class the network scores every text alike, as
+    the class that exists.
     """
-    usable = labelled.where(F.octet_length("text") <= TRAIN_TEXT_BYTES).select("doc_id", F.col("text").cast("string"), F.col("quality").cast("int"))
-    rows = []
+    chosen = None
     for quality in (0, 1):
-        order = F.xxhash64("doc_id"), F.col("doc_id"), F.col("text")
-        rows += usable.where(F.col("quality") == quality).orderBy(*order).limit(rows_per_class).collect()
+        of_class = labels.where((F.col("quality") == quality) & F.col("doc_id").isNotNull()).select("doc_id", F.col("quality").cast("int"))
+        of_class = of_class.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
+        chosen = chosen.union(of_class) if chosen else of_class
+    texts = docs.select("doc_id", F.col("text").cast("string")).where(F.octet_length("text") <= TRAIN_TEXT_BYTES)
+    # The sample has at most two thousand short rows, so each task can hold it.
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").collect()
+    rows.sort()
     network = ByteNetwork()
     good = np.array([r["quality"] for r in rows])
     if len(set(good.tolist())) == 2:
@@ -194,16 +200,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts of the folder's ``documents`` with a label that is free for training."""
-    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``labels`` that are free for training."""
+    return read_table(spark, folder, "labels").where(~held_out())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score, and predicted (1 from ``GOOD`` on)."""
-    network = train_quality(labelled_texts(spark, folder))
     docs = read_table(spark, folder, "documents")
+    network = train_quality(docs, training_labels(spark, folder))
     scored = docs.select("doc_id", held_out().alias("held_out"), score_quality(docs, network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
