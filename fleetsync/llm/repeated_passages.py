@@ -8,7 +8,7 @@ the same one, is removed. The steps:
    equal windows always note an equal phrase. Phrases noted twice recur.
 2. Documents are dealt into shards. A shard compiles an Aho-Corasick automaton
    of the recurring phrases its documents hold and streams all of them through
-   it. Only windows around a hit can recur.
+   it. Only windows whose lowest phrase is hit can recur.
 3. Those windows are compared across shards. A shard sends each distinct
    window once, so a passage in very many documents stays small.
 """
@@ -33,7 +33,7 @@ WINDOW, PHRASE = 20, 6
 RUN = WINDOW - PHRASE + 1
 
 # Text of one shard, in bytes; its automaton and hashes take some twenty times that.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 PHRASES = "shard long, phrase long, n int"
 SHARDS = "doc_id long, copy int, text binary, late array<int>, n_words long, kept_sha256 string, key long, check int, start int"
@@ -75,11 +75,16 @@ def _extremes(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
+def phrase_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of all phrases of a text, whose words are given as hashes."""
+    return _mixed(_sequence_hashes(words, PHRASE, _FACTORS[0]))
+
+
 def noted_phrases(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the phrases that hash lowest in some run; words are given as hashes."""
     if len(words) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    phrases = _mixed(_sequence_hashes(words, PHRASE, _FACTORS[0]))
+    phrases = phrase_hashes(words)
     least = _extremes(phrases, RUN, np.minimum)
     edge = np.zeros(RUN - 1, np.uint64)
     places = np.flatnonzero(phrases == _extremes(np.concatenate([edge, least, edge]), RUN, np.maximum))
@@ -109,7 +114,7 @@ def _note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _locate(texts: list[list[bytes]], hashed: list[np.ndarray], recurring: np.ndarray) -> list[np.ndarray]:
-    """Starts of the windows of each text that hold a recurring phrase, found with one automaton."""
+    """Starts of the windows of each text whose lowest phrase recurs, found with one automaton."""
     automaton = ahocorasick.Automaton()
     noted = [noted_phrases(h) for h in hashed]
     owner = np.repeat(np.arange(len(texts)), [len(places) for places, _ in noted])
@@ -121,18 +126,19 @@ def _locate(texts: list[list[bytes]], hashed: list[np.ndarray], recurring: np.nd
         return [nothing] * len(texts)
     automaton.make_automaton()
     starts = []
-    for words in texts:
+    for words, hashes in zip(texts, hashed):
         if len(words) < WINDOW:
             starts.append(nothing)
             continue
         # Bytes as characters: a hit's end is the place of the space behind its last word.
         ends = np.fromiter((end for end, _ in automaton.iter(f" {b' '.join(words).decode('latin-1')} ")), np.int64)
         spaces = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        last = np.searchsorted(spaces, ends)
-        change = np.zeros(len(words) + 1, np.int64)
-        np.add.at(change, np.maximum(last - WINDOW + 1, 0), 1)
-        np.add.at(change, np.minimum(last - PHRASE + 1, len(words) - WINDOW) + 1, -1)
-        starts.append(np.flatnonzero(np.cumsum(change)[:len(words) - WINDOW + 1] > 0))
+        hits = np.searchsorted(spaces, ends) - PHRASE + 1
+        # Equal windows have the same lowest phrase, so that one must be among the hits.
+        phrases = phrase_hashes(hashes)
+        found = np.full(len(phrases), np.iinfo(np.uint64).max)
+        found[hits] = phrases[hits]
+        starts.append(np.flatnonzero(_extremes(found, RUN, np.minimum) == _extremes(phrases, RUN, np.minimum)))
     return starts
 
 
@@ -148,8 +154,8 @@ def _search(shard: pa.Table, phrases: pa.Table) -> pa.Table:
     counts = np.fromiter(map(len, starts), np.int64, len(starts))
     row, start = np.repeat(np.arange(len(starts)), counts), np.concatenate([*starts, np.zeros(0, np.int64)])
     keys = [np.concatenate([np.zeros(0, np.uint64), *(_mixed(_sequence_hashes(h, WINDOW, f))[s] for h, s in zip(hashed, starts) if len(s))]) for f in _FACTORS]
-    # Rows are in order of id, so of equal windows the first here is the earliest in this shard.
-    order = np.lexsort((start, row, keys[1], keys[0]))
+    # Windows are in order of id and start, so of equal ones the first here is the earliest in this shard.
+    order = np.argsort(keys[0], kind="stable")
     first = np.ones(len(order), bool)
     first[1:] = (keys[0][order][1:] != keys[0][order][:-1]) | (keys[1][order][1:] != keys[1][order][:-1])
     late = np.zeros(len(order), bool)
@@ -217,7 +223,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dealt.select("shard", "text").mapInArrow(_note, PHRASES).write.parquet(f"{work}/phrases")
     phrases = spark.read.parquet(f"{work}/phrases")
     recurring = phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
-    recurring = phrases.select("shard", "phrase").join(recurring, "phrase", "left_semi").distinct()
+    recurring = phrases.select("shard", "phrase").join(recurring, "phrase", "left_semi")
 
     shards = dealt.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(_search, SHARDS)
     shards.write.parquet(f"{work}/shards")
