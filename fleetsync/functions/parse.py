@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetsync.functions.text import UNIT_COLLATION, as_column, plain, trim_spaces
 
 # An optional sign followed by ASCII digits: the only shape read as a day count.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 # ISO date, optionally followed by a time and a zone offset that is dropped.
 # Groups: 1 the date (YYYY-MM-DD or YYYY-MM), 2 hours and minutes, 3 seconds,
@@ -24,17 +24,17 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _ISO = (
     r"^([0-9]{4}-[0-9]{2}(?:-[0-9]{2})?)"
     r"(?:(?<=-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6})[0-9]*)?)?"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
 )
 
 # Text made only of printable ASCII characters.
-_PRINTABLE_ASCII = r"^[\x20-\x7E]*$"
+_PRINTABLE_ASCII = r"^[\x20-\x7E]*\z"
 
 # Rewrites an ISO text that has a time into "date time", cutting fraction
 # digits past the sixth and dropping the zone; applied only after _ISO matched.
 _WITH_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)[0-9]*"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
 
 # Day-first format accepted by parse_timestamp when the caller asks for it.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsync.session import checkpoint_dir
+from fleetsync.session import broadcast_if_small, checkpoint_dir
 
 
 def assign_ids(
@@ -39,15 +39,18 @@ def assign_ids(
     slices = tagged.groupBy("_grp", "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
     )
-    # One row per (group, partition): bounded by the partition count, not by the data.
-    order = Window.orderBy("_grp", "_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
+    # Running totals over the groups (one row per file), then over the partitions of each group.
+    before = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    groups = slices.groupBy("_grp").agg(F.sum("_n").alias("_all"))
+    groups = groups.select("_grp", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_grp").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.join(groups, "_grp").select(
         "_grp",
         "_pid",
         "_first",
-        F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"),
+        (F.col("_start") + F.coalesce(F.sum("_n").over(inside), F.lit(0))).alias("_offset"),
     )
-    numbered = tagged.join(F.broadcast(offsets), ["_grp", "_pid"])
+    numbered = tagged.join(broadcast_if_small(offsets), ["_grp", "_pid"])
     new_id = F.lit(last_id) + F.col("_offset") + (F.col("_mono") - F.col("_first")) + F.lit(1)
     cols = [c for c in df.columns if c != id_col]
     return numbered.select(new_id.cast("long").alias(id_col), *cols)

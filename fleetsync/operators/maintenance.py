@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetsync.functions.time import time_cutoff, ts_literal
 from fleetsync.operators.reports import find_duplicates
+from fleetsync.functions.text import text_key
 from fleetsync.sources.csv import write_csv
 from fleetsync.sources.store import REPLACE, Commit, StoredTable
 
@@ -54,7 +55,7 @@ def purge_expired(table: StoredTable, as_of: dt.datetime, days: int = 90) -> int
     path = table.write_data(kept, table.next_batch())
     after = table.spark.read.parquet(path).count()
     removed = before - after
-    _commit_rewrite(table, path, "purge", as_of, removed, "Registros removidos: ")
+    _commit_rewrite(table, path, "purge", as_of, removed, "expired rows removed: ")
     return removed
 
 
@@ -66,6 +67,23 @@ def compact(table: StoredTable, cluster_by: str = "serial_number") -> None:
     _commit_rewrite(table, path, "compact", None, 0, f"compacted by {cluster_by}: ")
 
 
+def deduplicate(table: StoredTable, removed_path: str) -> int:
+    """Keep the first imported row of every serial and check-in pair; returns how many rows went.
+
+    The repeats are written to ``removed_path``, a new folder. Ids are unique, so the rows to keep are
+    found on narrow rows: first per plain spelling, then per key that ignores case and accents.
+    """
+    current = table.read()
+    first = F.min(F.struct("imported_at", "id"))
+    spelled = current.groupBy("serial_number", "check_in").agg(first.alias("first"))
+    kept = spelled.groupBy(text_key("serial_number").alias("_serial"), "check_in").agg(F.min("first")["id"].alias("id")).select("id")
+    path = table.write_data(current.join(kept, "id", "left_semi"), table.next_batch())
+    current.join(kept, "id", "left_anti").write.parquet(removed_path)
+    removed = table.spark.read.parquet(removed_path).count()
+    _commit_rewrite(table, path, "deduplicate", None, removed, "repeated rows set aside: ")
+    return removed
+
+
 def monthly_upkeep(table: StoredTable, as_of: dt.datetime, days: int = 90) -> UpkeepReport:
     """Purge expired rows and compact by serial in one write; report size and duplicates."""
     current = table.read()
@@ -74,7 +92,7 @@ def monthly_upkeep(table: StoredTable, as_of: dt.datetime, days: int = 90) -> Up
     path = table.write_data(_sorted_files(kept, "serial_number", before), table.next_batch())
     written = table.spark.read.parquet(path)
     removed = before - written.count()
-    _commit_rewrite(table, path, "upkeep", as_of, removed, "Registros removidos: ")
+    _commit_rewrite(table, path, "upkeep", as_of, removed, "expired rows removed: ")
     return UpkeepReport(removed, table.size(), find_duplicates(table.read()))
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsync.functions.parse import parse_days, parse_timestamp
-from fleetsync.functions.text import text_key
+from fleetsync.functions.text import is_blank, text_key
 from fleetsync.operators.grouping import group_text, offline_stats
 from fleetsync.operators.reports import alert_columns
+from fleetsync.operators.staging import valid_lines
 from fleetsync.session import broadcast_if_small
 
 
@@ -54,6 +55,16 @@ def distinct_date_texts(raw: DataFrame, formats: Sequence[str] = ()) -> DataFram
     return values.distinct().select("value", parse_timestamp("value", formats).alias("parsed"))
 
 
+def unparsed_values(raw: DataFrame) -> DataFrame:
+    """Raw dates and day counts of keyed lines that the import reads as NULL: how many lines and files have each."""
+    lines = valid_lines(raw).where(~is_blank("serial_number"))
+    parsed = {"created": parse_timestamp("created"), "check_in": parse_timestamp("check_in"), "offline": parse_days("offline")}
+    values = F.array(*(F.struct(F.lit(name).alias("field"), F.when(~is_blank(name) & value.isNull(), F.col(name)).alias("value")) for name, value in parsed.items()))
+    found = lines.select("source_file", F.explode(values).alias("v")).select("source_file", "v.*").where("value is not null")
+    per_file = found.groupBy("field", "value", "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    return per_file.groupBy("field", "value").agg(F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("files"))
+
+
 def entity_spellings(clean: DataFrame) -> DataFrame:
     """One row per customer: its smallest spelling, how many spellings and lines it has."""
     named = clean.where(F.col("entity").isNotNull() & (F.col("entity") != ""))
@@ -135,27 +146,23 @@ def late_files(files: DataFrame) -> DataFrame:
     """Files overtaken by a file exported later that landed earlier.
 
     A file ``g`` overtakes ``f`` when ``g`` was exported after ``f`` and
-    landed before it; since a file lands after it is exported, ``g``'s export
-    day lies between ``f``'s export and landing days. Each file is expanded
-    to the days of that window and joined on the export day, so only files
+    landed before it, so the spans between their two stamps overlap. Each file
+    is expanded to the days of its span and joined on the day, so only files
     within a delivery delay of each other are ever paired.
     """
+    exported, landed = F.to_date("exported_at"), F.to_date("landed_at")
+    days = F.explode(F.sequence(F.least(exported, landed), F.greatest(exported, landed))).alias("_day")
     f = files.select(
         F.col("source_file"),
         F.col("exported_at"),
         F.col("landed_at"),
-        F.explode(
-            F.sequence(
-                F.to_date("exported_at"),
-                F.greatest(F.to_date("exported_at"), F.to_date("landed_at")),
-            )
-        ).alias("_day"),
+        days,
     )
     g = files.select(
         F.col("source_file").alias("_g"),
         F.col("exported_at").alias("_g_exported"),
         F.col("landed_at").alias("_g_landed"),
-        F.to_date("exported_at").alias("_day"),
+        days,
     )
     pairs = f.join(g, "_day").where(
         (F.col("_g_exported") > F.col("exported_at")) & (F.col("_g_landed") < F.col("landed_at"))

@@ -138,11 +138,13 @@ def replay_history(
     )
 
 
-def _quarantine(table: StoredTable, lines: DataFrame, batch: int) -> None:
-    """Keep the chunk's invalid lines, with their reason, beside the table."""
+def _quarantine(table: StoredTable, lines: DataFrame, batch: int) -> str:
+    """Keep the chunk's invalid lines, with their reason, beside the table; the commit names the folder."""
     rejected = with_reason(lines).where(F.col("reason").isNotNull())
     attempt = uuid.uuid4().hex[:12]
-    rejected.write.parquet(f"{quarantine_path(table)}/batch={batch}/attempt={attempt}")
+    path = f"{quarantine_path(table)}/batch-{batch}-{attempt}"
+    rejected.write.parquet(path)
+    return path
 
 
 def catch_up(
@@ -171,7 +173,7 @@ def catch_up(
         chunk_lines = lines.where(F.col("source_file").isin(names))
         batch = table.next_batch()
         last_id = table.last_id()
-        _quarantine(table, chunk_lines, batch)
+        quarantine = _quarantine(table, chunk_lines, batch)
         if policy.mode == HISTORY:
             result = replay_history(table.read(), chunk_lines, chunk, last_id, policy)
             data, mode, new_last = result.appended, APPEND, result.last_id
@@ -208,6 +210,7 @@ def catch_up(
                     inserted=r["inserted"],
                     touched=r["touched"],
                     month=r["month"],
+                    quarantine_path=quarantine if last else None,
                 )
             )
         table.commit_many(commits)

@@ -82,6 +82,7 @@ class ImportResult:
     inserted: int = 0
     touched: int = 0
     message: str = ""
+    quarantine_path: str | None = None
 
 
 def quarantine_path(table: StoredTable) -> str:
@@ -111,13 +112,11 @@ def import_snapshot(
         staged, rejected = int(counts["staged"]), int(counts["rejected"])
         empty = int(counts["keyed"]) == 0
         batch = table.next_batch()
+        quarantine = None
         if rejected:
-            (
-                tagged.where(F.col("reason").isNotNull())
-                .withColumn("source_file", F.lit(source_file))
-                .write.parquet(f"{quarantine_path(table)}/batch={batch}/attempt={uuid.uuid4().hex[:12]}")
-            )
-        result = ImportResult(source_file, OUTCOME_SUCCESS, staged, rejected)
+            quarantine = f"{quarantine_path(table)}/batch-{batch}-{uuid.uuid4().hex[:12]}"
+            tagged.where(F.col("reason").isNotNull()).withColumn("source_file", F.lit(source_file)).write.parquet(quarantine)
+        result = ImportResult(source_file, OUTCOME_SUCCESS, staged, rejected, quarantine_path=quarantine)
         try:
             if rejected and policy.reject_invalid:
                 raise ImportFailed(f"{rejected} invalid lines")
@@ -147,6 +146,7 @@ def import_snapshot(
                     message=result.message,
                     staged=staged,
                     rejected=rejected,
+                    quarantine_path=quarantine,
                 )
             )
         return result
@@ -202,6 +202,7 @@ def _sync(
             message=result.message,
             staged=result.staged,
             rejected=result.rejected,
+            quarantine_path=result.quarantine_path,
             deleted=result.deleted,
             updated=result.updated,
             inserted=result.inserted,
@@ -239,6 +240,7 @@ def _append(
             message=result.message,
             staged=result.staged,
             rejected=result.rejected,
+            quarantine_path=result.quarantine_path,
             inserted=inserted,
             touched=inserted,
         )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.functions.parse import DAY_FIRST
-from fleetsync.operators import maintenance, reports, snapshots, staging
+from fleetsync.operators import maintenance, outages, reports, snapshots, staging
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.sync import DELETE, INSERT, KEEP, UPDATE, plan_sync
 from fleetsync.plans.catchup import catch_up, replay_history
@@ -45,11 +45,14 @@ ALERT_DAYS = 7
 
 
 def validate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.rejected_lines(tables.snapshot_rows(spark, folder))
+    """Invalid lines with their reason, read back from the quarantine table they are written to."""
+    path = new_work_folder(spark, "quarantine")
+    staging.rejected_lines(tables.snapshot_rows(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshots.quarantine_summary(validate_snapshot(spark, folder))
+    return snapshots.quarantine_summary(staging.rejected_lines(tables.snapshot_rows(spark, folder)))
 
 
 def clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +119,10 @@ def _max_id(t: DataFrame) -> int:
 # -- reports on the stored tables -----------------------------------------
 
 
+def csv_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.csv_mirror(tables.printer_state(spark, folder))
+
+
 def criticality_board(spark: SparkSession, folder: str) -> DataFrame:
     return reports.criticality_board(tables.printer_state(spark, folder))
 
@@ -180,6 +187,18 @@ def outage_spans(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.outage_spans(drop_blank_keys(spark, folder), tables.snapshot_files(spark, folder))
 
 
+def outage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.outage_durations(drop_blank_keys(spark, folder), tables.snapshot_files(spark, folder))
+
+
+def recurrent_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.recurrent_failures(tables.printer_history(spark, folder), drop_blank_keys(spark, folder))
+
+
+def unparsed_values(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.unparsed_values(tables.snapshot_rows(spark, folder))
+
+
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.late_files(tables.snapshot_files(spark, folder))
 
@@ -282,13 +301,13 @@ def sync_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the first file appends to the history table."""
+    """Rows the first file appends to the stored history table."""
     files = files_in_order(tables.snapshot_files(spark, folder))
-    history = tables.printer_history(spark, folder)
-    result = replay_history(
-        history, tables.snapshot_rows(spark, folder), files[:1], _max_id(history)
-    )
-    return result.appended
+    table = _stored_history(spark, folder, "history-step")
+    before = table.last_id()
+    lines = tables.snapshot_rows(spark, folder).where(F.col("source_file") == files[0][0])
+    catch_up(table, lines, files[:1], ImportPolicy(mode=HISTORY))
+    return table.read().where(F.col("id") > before)
 
 
 # -- all files in arrival order --------------------------------------------
@@ -320,10 +339,22 @@ def sync_snapshots_no_empty(spark: SparkSession, folder: str) -> DataFrame:
 def import_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The run table written by the catch-up import: one row per file."""
     table = _sync_all(spark, folder, ImportPolicy(), "sync-log")
-    return table.runs().select(
+    runs = table.runs().select(
         "run_at", "source_file", "level", "outcome", "message", "staged", "rejected",
         "deleted", "updated", "inserted", "touched", "month",
     )
+    # The log holds each commit in one file; the run table for readers is laid out by month.
+    path = f"{table.root}/runs"
+    runs.repartition("month").write.partitionBy("month").parquet(path)
+    return spark.read.schema(runs.schema).parquet(path)
+
+
+def import_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the import of all files rejected, from its quarantine, so they can be corrected at the source."""
+    table = _sync_all(spark, folder, ImportPolicy(), "sync-quarantine")
+    runs = table.runs().select("source_file", "run_at")
+    lines = table.quarantined().join(broadcast_if_small(runs), "source_file")
+    return lines.select("run_at", "source_file", *FILE_FIELDS, "n_fields", "reason")
 
 
 def final_entity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,6 +415,13 @@ def purge_expired_history(
     return table.read()
 
 
+def deduplicate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history table after its repeated pairs were set aside."""
+    table = _stored_history(spark, folder, "deduplicate")
+    maintenance.deduplicate(table, f"{table.root}/repeats")
+    return table.read()
+
+
 def compact_state(spark: SparkSession, folder: str, cluster_by: str = "serial_number") -> DataFrame:
     table = _stored_state(spark, folder, "compact-state")
     maintenance.compact(table, cluster_by)

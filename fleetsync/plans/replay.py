@@ -210,11 +210,6 @@ def replay_sync(
     )
     numbered = assign_ids(new_lines.withColumn("id", F.lit(0).cast("long")), last_id, group_col="_i")
 
-    stamp_of = F.create_map(
-        *[x for i, r in index.items() for x in (F.lit(i), ts_literal(landed[r]))]
-    ) if index else None
-    name_of = F.create_map(*[x for i, r in index.items() for x in (F.lit(i), F.lit(names[r]))]) if index else None
-
     nulls = stored.where(F.col("serial_number").isNull())
     initial_keyed = stored.where(F.col("serial_number").isNotNull()).withColumn(
         "_key", text_key("serial_number")
@@ -265,13 +260,11 @@ def replay_sync(
     if first_empty is not None:
         removed = removed.unionByName(nulls.select(F.lit(first_empty).alias("_at"), "id", "serial_number"))
     if index:
-        changes = removed.select(
-            name_of[F.col("_at")].alias("source_file"), "id", "serial_number", F.lit(DELETE).alias("action")
-        ).unionByName(
-            numbered.select(
-                name_of[F.col("_i")].alias("source_file"), "id", "serial_number", F.lit(INSERT).alias("action")
-            )
+        named = spark.createDataFrame([(i, names[r]) for r, i in index.items()], "_i int, source_file string")
+        moved = removed.select(F.col("_at").alias("_i"), "id", "serial_number", F.lit(DELETE).alias("action")).unionByName(
+            numbered.select("_i", "id", "serial_number", F.lit(INSERT).alias("action"))
         )
+        changes = moved.join(broadcast_if_small(named), "_i").select("source_file", "id", "serial_number", "action")
     else:
         changes = spark.createDataFrame(
             [], "source_file string, id bigint, serial_number string, action string"

@@ -128,7 +128,7 @@ RUN_COLUMNS: list[str] = [
 
 # One row per commit of a stored table: which data folder makes up the table
 # after it, the last id handed out, and for imports the run's outcome and
-# counts. Import commits double as the run log, partitioned by month.
+# counts. Import commits double as the run log.
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), False),
@@ -148,6 +148,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("inserted", T.LongType(), False),
         T.StructField("touched", T.LongType(), False),
         T.StructField("month", T.StringType(), False),
+        T.StructField("quarantine_path", T.StringType(), True),
     ]
 )
 

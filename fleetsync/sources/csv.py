@@ -60,6 +60,11 @@ def read_snapshot(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _bind(reader.csv(path_list))
 
 
+# File streams skip files much older than the newest one unless told otherwise. A file moved into
+# the inbox keeps its time, so after an outage an old one is as good as any: a hundred years.
+ANY_AGE = "36500d"
+
+
 def read_snapshot_stream(
     spark: SparkSession, inbox: str, files_per_batch: int = 1
 ) -> DataFrame:
@@ -68,6 +73,7 @@ def read_snapshot_stream(
         spark.readStream.schema(READ_SCHEMA)
         .options(**CSV_OPTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .option("latestFirst", "false")
         .csv(inbox)
     )
@@ -84,6 +90,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

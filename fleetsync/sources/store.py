@@ -6,7 +6,7 @@ is written to a fresh data folder, and becomes the table only when a
 one-row commit record naming it is appended to the table's log::
 
     <root>/data/v000003-1f2e.../part-*.parquet   one folder per write attempt
-    <root>/log/month=2026-01/part-*.parquet      one row per commit
+    <root>/log/part-*.parquet                    one file per write, one row per commit
 
 A commit either replaces the table with its folder (an import, a purge or a
 compaction) or adds its folder to the table (a history append). Readers
@@ -56,6 +56,7 @@ class Commit:
     inserted: int = 0
     touched: int = 0
     month: str = field(default="")
+    quarantine_path: str | None = None
 
     def as_row(self) -> tuple:
         month = self.month or self.run_at.strftime("%Y-%m")
@@ -77,6 +78,7 @@ class Commit:
             self.inserted,
             self.touched,
             month,
+            self.quarantine_path,
         )
 
 
@@ -96,7 +98,9 @@ class StoredTable:
         """Every commit so far; empty when the table was never created."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _load(self) -> list:
@@ -167,13 +171,13 @@ class StoredTable:
         """Append several commit records in one write, so they become visible together.
 
         A catch-up that applies many files in one pass records one run row
-        per file this way; the rows of one call share a single data file per
-        month and so appear all at once or not at all.
+        per file this way. The rows of one call are one data file, whatever
+        months they cover, and so appear all at once or not at all.
         """
         if not commits:
             return
         rows = self.spark.createDataFrame([c.as_row() for c in commits], LOG_SCHEMA)
-        rows.repartition(1, "month").write.mode("append").partitionBy("month").parquet(self.log_dir)
+        rows.coalesce(1).write.mode("append").parquet(self.log_dir)
         for commit in commits:
             self._load().append(
                 {
@@ -186,6 +190,14 @@ class StoredTable:
                 }
             )
 
+    def quarantined(self) -> DataFrame | None:
+        """Rejected lines of all committed imports, with their reason; None before the first one.
+
+        Only folders that a commit names count, so an attempt that was cut short is never read.
+        """
+        paths = [r["quarantine_path"] for r in self.log().where("quarantine_path is not null").select("quarantine_path").collect()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def next_batch(self) -> int:
         head = self.head()
         return int(head["batch_id"]) + 1 if head else 0

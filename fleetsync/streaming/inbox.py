@@ -33,7 +33,7 @@ from fleetsync.operators.staging import keyed_lines, rejected_lines
 from fleetsync.plans.catchup import catch_up
 from fleetsync.plans.imports import ImportPolicy
 from fleetsync.schema import FILE_FIELDS
-from fleetsync.sources.csv import read_snapshot, read_snapshot_stream
+from fleetsync.sources.csv import ANY_AGE, read_snapshot, read_snapshot_stream
 from fleetsync.sources.store import StoredTable
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -97,6 +97,7 @@ def file_arrivals(spark: SparkSession, inbox: str, files_per_batch: int = 1) ->
     files = (
         spark.readStream.format("binaryFile")
         .schema(ARRIVAL_SCHEMA)
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .load(inbox)
