@@ -444,8 +444,11 @@ def table_size(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_maintenance(
     spark: SparkSession, folder: str, as_of: dt.datetime = UPKEEP_AS_OF, days: int = RETENTION_DAYS
 ) -> DataFrame:
+    """The history table after its upkeep; the size and duplicate reports are stored beside it."""
     table = _stored_history(spark, folder, "upkeep")
-    maintenance.monthly_upkeep(table, as_of, days)
+    report = maintenance.monthly_upkeep(table, as_of, days)
+    report.size.write.parquet(f"{table.root}/reports/size")
+    report.duplicates.write.parquet(f"{table.root}/reports/duplicates")
     return table.read()
 
 
