@@ -184,7 +184,9 @@ def test_connected_groups_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_repeated_passages_equal_brute_force(docs, texts, empty):
+@pytest.mark.parametrize("shard_bytes", [8_000, repeated_passages.SHARD_BYTES])
+def test_repeated_passages_equal_brute_force(docs, texts, empty, shard_bytes, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard_bytes)
     seen, expected = set(), {}
     for i, text in texts.items():
         words = (text or "").encode().split()
