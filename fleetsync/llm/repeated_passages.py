@@ -251,8 +251,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(size // SHARD_BYTES + 1)).alias("shard"))
 
-    dealt.select("shard", "text").mapInArrow(_note, PHRASES).write.parquet(f"{work}/phrases")
-    phrases = spark.read.parquet(f"{work}/phrases")
+    phrases = dealt.select("shard", "text").mapInArrow(_note, PHRASES)
     # A phrase has at most a row per shard and batch here, however often it stands in the texts.
     phrases = phrases.withColumn("times", F.sum("n").over(Window.partitionBy("phrase")))
     recurring = phrases.where("times > 1").select("shard", "phrase")
