@@ -20,10 +20,13 @@ from fleetsync.sources.tables import read_table
 # Documents of a leaf whose running sum is taken together; a leaf has as many buckets as it needs.
 BUCKET_DOCS = 4096
 
-# Shares of text forms and languages in the training mix; sources of one branch weigh the same.
+# The branch of languages that the mix does not list, and of texts without one.
+OTHER = "other"
+
+# Relative shares of text forms and languages in the training mix; sources of one branch weigh the same.
 MIX = {
     "form": {"note": 0.2, "article": 0.5, "long read": 0.3},
-    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, OTHER: 0.05},
 }
 
 
@@ -142,9 +145,13 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], tokens: Column, weig
 
 
 def mix_documents(docs: DataFrame, share: float, epochs: int) -> DataFrame:
-    """Mixes documents by form, language and source to the weights of ``MIX``."""
+    """Mixes documents by form, language and source to the weights of ``MIX``.
+
+    Languages it does not list share the weight of ``OTHER``, however many they are.
+    """
     words = word_count()
-    levels = {"form": text_form(words), "lang": F.col("lang"), "source": F.col("source")}
+    lang = F.when(F.col("lang").isin(*MIX["lang"]), F.col("lang")).otherwise(OTHER)
+    levels = {"form": text_form(words), "lang": lang, "source": F.col("source")}
     return mix_sources(docs, levels, words, MIX, share, epochs)
 
 

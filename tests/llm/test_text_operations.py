@@ -250,6 +250,13 @@ def test_mix_meets_its_weights_in_seeded_epochs(spark, empty):
     assert mixing.mix_documents(empty, 1.0, 2).collect() == []
 
 
+def test_mix_keeps_unlisted_and_missing_languages(spark):
+    langs = ["en", "de", "fr", "es", "pt", "", None]
+    rows = [(i, "w " * 50, langs[i % 7], "s") for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r["doc_id"] for r in mixing.mix_documents(docs, 1.0, 1).collect()) == list(range(70))
+
+
 def test_licences_in_another_form(spark, docs, empty):
     mine = MIT.replace("<year> <copyright holders>", "2019 Jane Doe").replace('"', "'").replace(" and ", "  and\n").upper()
     rows = spark.createDataFrame([(1, mine), (2, "Some text.\nReleased under the MIT licence"), (3, "under a tree"), (4, None), (5, MIT[:900])], "doc_id long, text string")
