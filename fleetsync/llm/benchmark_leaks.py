@@ -75,15 +75,16 @@ class ItemSearch:
     def find(self, text: str) -> dict[int, int]:
         """Items found in a normalised text, with their distance."""
         found: dict[int, int] = {}
-        checked: dict[int, int] = {}
+        checked: set[tuple[int, int]] = set()
         for end, places in self.automaton.iter(text):
             for n, offset in places:
                 key, item, budget = self.items[n]
-                start = end + 1 - offset
-                # A passage around this start was compared before; budgets overlap on both sides.
-                if found.get(key) == 0 or start <= checked.get(n, -1):
+                # Negative if the text begins inside the item. One comparison serves a span of starts.
+                span = (end + 1 - offset) // (2 * budget + 1)
+                if found.get(key) == 0 or (n, span) in checked:
                     continue
-                checked[n] = start + budget
+                checked.add((n, span))
+                start = span * (2 * budget + 1)
                 passage = text[max(0, start - budget):start + len(item) + 3 * budget]
                 distance = least_distance(item, passage, budget)
                 if distance is not None:

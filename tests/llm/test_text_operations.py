@@ -229,6 +229,23 @@ def test_benchmark_items_are_found_with_few_edits(spark, empty):
     assert benchmark_leaks.find_items(docs, items.limit(0)).collect() == []
 
 
+def test_items_harmed_anywhere_are_found_with_their_least_distance():
+    rng = random.Random(6)
+    item = benchmark_leaks.normal(sentence(rng, 30).encode())
+    search = benchmark_leaks.ItemSearch([(9, item)])
+    assert search.find(item[1:]) == search.find(item[:-1]) == {9: 1}
+    budget = len(item) * benchmark_leaks.ERROR_PERCENT // 100
+    for _ in range(300):
+        harmed = list(item)
+        for _ in range(rng.randint(0, budget + 2)):
+            place = rng.randrange(len(harmed))
+            harmed[place:place + 1] = rng.choice(["", "#", harmed[place] + "#"])
+        # Pieces of the item before and after the passage must not hide it.
+        text = item[:rng.choice([0, 20, 60])] + "".join(harmed)[rng.choice([0, 0, 3]):] + item[:rng.choice([0, 40])]
+        distance = benchmark_leaks.least_distance(item, text, budget)
+        assert search.find(text) == ({} if distance is None else {9: distance})
+
+
 def test_budget_goes_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("c", "x", 5)], "top string, sub string, tokens long")
     weights = {"top": {"a": 0.5, "b": 0.3, "c": 0.2}, "sub": {"x": 0.5, "y": 0.5}}
