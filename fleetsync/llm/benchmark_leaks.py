@@ -22,7 +22,7 @@ from fleetsync.sources.tables import read_table
 # Edits allowed per hundred characters of an item.
 ERROR_PERCENT = 6
 
-# Shorter items are phrases that clean text holds by chance; they are not looked for.
+# Shorter items resemble phrases that clean text holds by chance; they count only if unchanged and in whole words.
 LEAST_CHARS = 50
 
 # Characters of all items together that are sent to every task; a larger set is searched in parts.
@@ -57,11 +57,17 @@ def least_distance(pattern: str, text: str, budget: int) -> int | None:
     return best if best <= budget else None
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a passage."""
+    return not any(0 < place < len(text) and text[place - 1].isalnum() and text[place].isalnum() for place in (start, end))
+
+
 class ItemSearch:
     """An automaton over the pieces of all items."""
 
-    def __init__(self, items: list[tuple[int, str]], error_percent: int = ERROR_PERCENT):
-        self.items = [(key, text, len(text) * error_percent // 100) for key, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_percent: int = ERROR_PERCENT, least_chars: int = LEAST_CHARS):
+        self.least_chars = least_chars
+        self.items = [(key, text, len(text) * error_percent // 100 if len(text) >= least_chars else 0) for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -79,6 +85,10 @@ class ItemSearch:
         for end, places in self.automaton.iter(text):
             for n, offset in places:
                 key, item, budget = self.items[n]
+                if len(item) < self.least_chars:
+                    if whole_words(text, end + 1 - offset, end + 1):
+                        found[key] = 0
+                    continue
                 # Negative if the text begins inside the item. One comparison serves a span of starts.
                 span = (end + 1 - offset) // (2 * budget + 1)
                 if found.get(key) == 0 or (n, span) in checked:
@@ -97,17 +107,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item counts once per document. Items shorter than
-    ``least_chars`` after normalising, NULL ones among them, match nothing. Items
-    reach the tasks in parts of bounded size, and every part sees all documents.
+    ``least_chars`` after normalising are found without edits and in whole words
+    only; empty and NULL ones match nothing. Items the tasks in parts of bounded size, and every part sees all documents.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = spark.createDataFrame([], HITS)
-    for part in _parts(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")), least_chars):
+    for part in _parts(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))):
         items = spark.sparkContext.broadcast(part)
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            searcher = ItemSearch(items.value, error_percent)
+            searcher = ItemSearch(items.value, error_percent, least_chars)
             for batch in batches:
                 hits = []
                 for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
@@ -120,12 +130,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
     return found
 
 
-def _parts(benchmark: DataFrame, least_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The normalised items, in lists of at most ``PART_CHARS`` characters or one item."""
     part, size = [], 0
     for row in benchmark.distinct().toLocalIterator():
         text = normal((row["text"] or "").encode())
-        if len(text) < least_chars:
+        if not text:
             continue
         if part and size + len(text) > PART_CHARS:
             yield part

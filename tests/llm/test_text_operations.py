@@ -246,6 +246,12 @@ def test_items_harmed_anywhere_are_found_with_their_least_distance():
         assert search.find(text) == ({} if distance is None else {9: distance})
 
 
+def test_short_items_are_found_unchanged_in_whole_words():
+    search = benchmark_leaks.ItemSearch([(1, "who wrote emma?"), (2, "name a red fruit")])
+    assert search.find("q: who wrote emma? a: austen. name a red fruit") == {1: 0, 2: 0}
+    assert search.find("who wrote emmas? name a red fruitcake, rename a red fruit") == {}
+
+
 def test_budget_goes_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("c", "x", 5)], "top string, sub string, tokens long")
     weights = {"top": {"a": 0.5, "b": 0.3, "c": 0.2}, "sub": {"x": 0.5, "y": 0.5}}
