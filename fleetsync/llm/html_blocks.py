@@ -14,6 +14,8 @@ BLOCK_TAGS = frozenset(
 )
 # Elements without content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that a slash at the end of their start tag closes.
+SELF_CLOSING = frozenset(["svg", "math"])
 # An element of the key's kind ends when one of these starts, unless the second set stands between.
 ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -25,8 +27,11 @@ ENDS_PARAGRAPH = BLOCK_TAGS - {"button", "label", "option", "legend", "td", "th"
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|template|textarea|title|iframe|noframes|xmp|svg|math|object)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    |<(script|style|template|textarea|title|iframe|noframes)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)
+    # Drawings and the sources of formulas, if they are closed; otherwise the page goes on inside them.
+    |<(svg|annotation(?:-xml)?)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>(?<!/>)(?:(?!<\2\b).)*?</\2\s*>
+    |<xmp\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>(?P<verbatim>.*?)(?:</xmp\s*>|\Z)
+    |<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?/][^>]*(?:>|\Z)
     |<[a-z][^>]*(?:>|\Z)""",
     re.X | re.S | re.I,
@@ -89,7 +94,11 @@ def blocks(html: str) -> list[Block]:
     for match in _MARKUP.finditer(html):
         add(html[place:match.start()])
         place = match.end()
-        closing, tag, attributes = match.group(2, 3, 4)
+        closing, tag, attributes, verbatim = match.group("closing", "tag", "attributes", "verbatim")
+        if verbatim is not None:
+            flush()
+            parts.append(verbatim)
+            flush()
         if tag is None:
             continue
         tag = tag.lower()
@@ -99,7 +108,7 @@ def blocks(html: str) -> list[Block]:
             parts.append("\n")
         if closing:
             _end(path, {tag}, {"table"} if tag not in BLOCK_TAGS else set())
-        elif tag not in VOID_TAGS:
+        elif tag not in VOID_TAGS and not (tag in SELF_CLOSING and attributes.endswith("/")):
             if tag in ENDS_PARAGRAPH:
                 _end(path, {"p"}, {"table", "td", "button"})
             if tag in ENDED_BY:

@@ -336,6 +336,15 @@ def test_blocks_of_broken_markup():
     assert blocks("<script>never closed <p>x</p>") == []
 
 
+def test_blocks_after_icons_and_inside_embedded_elements():
+    text = lambda html: [b.text for b in blocks(html)]
+    assert text('<p>a <svg class="icon"/> b</p><p>c</p><svg><text>9</text></svg><p>d</p>') == ["a b", "c", "d"]
+    assert text("<svg width='1'><path d='M0'/><p>a</p><svg><text>9</text></svg><p>b</p>") == ["a", "b"]
+    assert text("<p>If <math><mi>x</mi><annotation>\\x</annotation></math> is <math/> so</p><object data='f'><p>c</p>") == ["If x is so", "c"]
+    assert text("<p>a</p><xmp><b>&amp;</b></xmp><p>c</p>") == ["a", "<b>&amp;</b>", "c"]
+    assert [b.path for b in blocks("<p><svg/>a</p>")] == [(("p", ()),)]
+
+
 def test_pipeline_runs_all_stages(spark):
     import corpus_pipeline
 
