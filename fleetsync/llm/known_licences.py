@@ -1,4 +1,8 @@
-"""Texts of common licences and licence notices, as they are published."""
+"""Texts of common licences and licence notices, as they are published; the long ones are files in ``licence_texts``."""
+
+from __future__ import annotations
+
+from importlib.resources import files
 
 MIT = """MIT License
 
@@ -32,8 +36,28 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+BSD_2 = """BSD 2-Clause License
+
+Copyright (c) <year> <copyright holders>
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+BSD_3 = BSD_2.replace("BSD 2-Clause", "BSD 3-Clause").replace("THIS SOFTWARE IS PROVIDED", """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED""")
+
 # SPDX identifier and text.
-TEXTS = [("MIT", MIT), ("ISC", ISC), ("Apache-2.0", APACHE_NOTICE)]
+TEXTS = [("MIT", MIT), ("ISC", ISC), ("Apache-2.0", APACHE_NOTICE), ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", BSD_3)]
+
+# Licences whose text is a file, and the line after which some copies leave out how to apply them.
+LONG_TEXTS = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+LAST_LINE = "END OF TERMS AND CONDITIONS"
 
 # SPDX identifier and the names by which one-line notices call the licence.
 NAMES = {
@@ -55,7 +79,21 @@ NAMES = {
 }
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Entire licences with their identifiers, in the forms in which copies of them are common."""
+    texts = []
+    for key, text in TEXTS:
+        # Copies have a title or none, and numbers or bullets before the conditions.
+        for form in (text, text.removeprefix(text.split("\n")[0]) if text.split("\n")[0].endswith("License") else text):
+            texts += [(key, form), (key, form.replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* "))]
+    for key in LONG_TEXTS:
+        text = files(__package__).joinpath("licence_texts", f"{key}.txt").read_text("utf-8")
+        terms, last, _ = text.partition(LAST_LINE)
+        texts += [(key, text), (key, terms + last), (key, terms)]
+    return list(dict.fromkeys(texts))
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Every known text with its identifier: licences, notices that name one, and SPDX lines."""
     notices = [(key, f"Licensed under the {name}") for key, names in NAMES.items() for name in names]
-    return TEXTS + notices + [(key, f"SPDX-License-Identifier: {key}") for key in NAMES]
+    return full_texts() + notices + [(key, f"SPDX-License-Identifier: {key}") for key in NAMES]

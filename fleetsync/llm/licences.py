@@ -11,6 +11,9 @@ Everything is built from column expressions, so it runs inside Spark's JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,11 @@ SPELLINGS = [
     (r"\bhttps\b", "http"),
     (r"\b(?:sub license)", "sublicense"),
     (r"\bnon (?=infringement|commercial)", "non"),
+    (r"\ball rights reserved ?", ""),
 ]
 
 # Every known text has one of these, in any spelling. Other texts cannot equal one and need no digest.
-MARKS = ["licen", "under"]
+MARKS = ["licen", "under", "redistribution", "permission"]
 
 # The most known texts that are sent to every task.
 MOST_KNOWN = 10_000
@@ -48,7 +52,7 @@ def canonical(text: Column) -> Column:
 def marked(text: Column) -> Column:
     """Whether a text has one of the ``MARKS``."""
     form = F.lower(text)
-    return F.contains(form, F.lit(MARKS[0])) | F.contains(form, F.lit(MARKS[1]))
+    return reduce(or_, (F.contains(form, F.lit(mark)) for mark in MARKS))
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:

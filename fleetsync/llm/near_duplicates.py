@@ -15,7 +15,7 @@ different groups after that are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -216,6 +216,25 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group, with all its columns. Each row without an id is a document of its own."""
+    unnamed = docs.where(F.col("doc_id").isNull())
+    if unnamed.isEmpty():
+        kept = near_duplicates(docs).where("kept").select("doc_id")
+        return docs.join(kept, "doc_id", "left_semi")
+
+    # Rows without an id are grouped under keys that no document has. For one seed, different numbers have different hashes.
+    spark = docs.sparkSession
+    work = new_work_folder(spark, "unnamed")
+    unnamed.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).write.parquet(f"{work}/rows")
+    numbered = spark.read.parquet(f"{work}/rows")
+    named = docs.where(F.col("doc_id").isNotNull())
+    ids = named.select(F.col("doc_id").cast("long").alias("key"))
+    for seed in count():
+        keyed = numbered.select("row", F.xxhash64(F.lit(seed), "number").alias("key"))
+        if keyed.join(ids, "key", "left_semi").isEmpty():
+            break
+    texts = named.select(F.col("doc_id").cast("long"), "text").union(keyed.select("key", "row.text"))
+    near_duplicates(texts).where("kept").select("doc_id").write.parquet(f"{work}/kept")
+    kept = spark.read.parquet(f"{work}/kept")
+    others = keyed.join(kept.withColumnRenamed("doc_id", "key"), "key", "left_semi").select("row.*")
+    return named.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(others)

@@ -20,7 +20,7 @@ from fleetsync.llm import benchmark_leaks, exact_duplicates, licences, main_text
 from fleetsync.llm import quality, repeated_passages, token_counts, token_files
 from fleetsync.llm.groups import connect
 from fleetsync.llm.html_blocks import blocks
-from fleetsync.llm.known_licences import MIT
+from fleetsync.llm.known_licences import BSD_3, ISC, LONG_TEXTS, MIT
 from fleetsync.llm.page_layouts import labelled_pages
 from fleetsync.llm.words import TextEncoder, tokenizer_path
 from fleetsync.session import new_work_folder
@@ -171,6 +171,13 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
 
+def test_one_of_each_is_kept_among_rows_without_an_id(spark):
+    texts = ["one two three four five six", "red green blue", "red green blue", "sun moon", "one two three four five six"]
+    rows = spark.createDataFrame(list(zip([1, None, None, None, None, 2], [*texts, "rain"])), "doc_id long, text string")
+    found = near_duplicates.keep_one_of_each(rows).collect()
+    assert sorted(r["text"] for r in found) == ["one two three four five six", "rain", "red green blue", "sun moon"]
+
+
 def test_circulant_signature_estimates_similarity():
     rng = np.random.default_rng(5)
     shared, a, b = (rng.integers(0, 2**64, n, np.uint64) for n in (600, 200, 200))
@@ -287,6 +294,16 @@ def test_licences_in_another_form(spark, docs, empty):
     assert licences.find_licences(docs).count() == licences.find_licences(empty).count() == 0
 
 
+def test_entire_licences_are_known(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    texts = {key: open(os.path.join(folder, f"{key}.txt"), encoding="utf-8").read() for key in LONG_TEXTS}
+    bare = BSD_3.replace("BSD 3-Clause License", "").replace("<year> <copyright holders>", "2020, Jane Doe\nAll rights reserved.")
+    texts |= {"BSD-3-Clause": re.sub(r"(?m)^\d\. ", "* ", bare), "ISC": ISC.removeprefix("ISC License")}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.find_licences(rows).where("line = 0").collect()}
+    assert found == dict(enumerate(texts))
+
+
 def test_quality_is_learnt_from_some_labels_and_holds_for_others(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
