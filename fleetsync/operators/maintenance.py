@@ -19,14 +19,11 @@ from fleetsync.functions.time import time_cutoff, ts_literal
 from fleetsync.operators.reports import find_duplicates
 from fleetsync.functions.text import text_key
 from fleetsync.sources.csv import write_csv
-from fleetsync.sources.store import REPLACE, Commit, StoredTable
+from fleetsync.sources.store import REPLACE, ROWS_PER_FILE, Commit, StoredTable
 
 # Cluster keys a table may be compacted by, and whether the key sorts descending.
 CLUSTER_KEYS = {"id": False, "serial_number": False, "entity": False, "offline": True}
 
-# Target number of rows per compacted file.
-ROWS_PER_FILE = 2_000_000
-
 
 @dataclass
 class UpkeepReport:
@@ -102,7 +99,7 @@ def _commit_rewrite(
     run_at = as_of or dt.datetime(1970, 1, 1)
     message = f"{label}{removed}"
     table.commit(
-        Commit(table.next_batch(), kind, REPLACE, path, table.last_id(), run_at,
+        Commit(table.next_batch(), kind, REPLACE, [path], table.last_id(), run_at,
                message=message, deleted=removed)
     )
 

@@ -1,13 +1,13 @@
 """Batch catch-up: apply a backlog of snapshot files to a stored table, resumably.
 
-Files are taken in arrival order and applied in chunks. Each chunk is
-computed in one pass (:func:`fleetsync.plans.replay.replay_sync`, or
-:func:`replay_history` in history mode) from the table as the last commit
-left it, and becomes visible in one commit that holds one run row per file
-of the chunk. A run stopped at any point, even during a write, leaves the
-last completed chunk in force; calling :func:`catch_up` again skips every
-file the log already names and continues with the first one it does not.
-With ``chunk_files=1`` this is exactly the one-file-per-run daily import.
+Files are taken in arrival order. A backlog is computed in one pass
+(:func:`fleetsync.plans.replay.replay_sync`, or :func:`replay_history` in
+history mode) from the table as the last commit left it. One job writes what
+each file makes of the table to a folder of its own, and each file gets its own
+commit: its version, its last id and its run row. A run stopped at any point
+leaves the last committed file in force; calling :func:`catch_up` again
+continues with the first file the log does not name. A single file, as in the
+daily import, goes through :func:`fleetsync.plans.imports.import_snapshot`.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from fleetsync.functions.text import text_key
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.staging import clean_snapshot, drop_blank_keys, with_reason
-from fleetsync.plans.imports import HISTORY, ImportPolicy, quarantine_path
+from fleetsync.plans.imports import HISTORY, ImportPolicy, import_snapshot, quarantine_path
 from fleetsync.plans.replay import RUN_COLUMNS, replay_sync
 from fleetsync.schema import FILE_FIELDS, OUTCOME_SQL_ERROR, OUTCOME_SUCCESS, TABLE_COLUMNS
 from fleetsync.session import broadcast_if_small
@@ -33,7 +33,10 @@ from fleetsync.sources.store import APPEND, REPLACE, UNCHANGED, Commit, StoredTa
 
 @dataclass
 class HistoryReplay:
-    """Rows a backlog of files appends to a history table, and one run row per file."""
+    """Rows a backlog of files appends to a history table, and one run row per file.
+
+    ``appended`` has the position of the appending file as ``_r``.
+    """
 
     appended: DataFrame
     runs: DataFrame
@@ -134,16 +137,15 @@ def replay_history(
     )
     runs = spark.createDataFrame(rows, schema).withColumn("month", F.date_format("run_at", "yyyy-MM"))
     return HistoryReplay(
-        numbered.select(*TABLE_COLUMNS), runs.select(*RUN_COLUMNS), last_id + sum(per_file.values())
+        numbered.select(F.col("_i").alias("_r"), *TABLE_COLUMNS), runs.select(*RUN_COLUMNS), last_id + sum(per_file.values())
     )
 
 
 def _quarantine(table: StoredTable, lines: DataFrame, batch: int) -> str:
-    """Keep the chunk's invalid lines, with their reason, beside the table; the commit names the folder."""
+    """Keep the files' invalid lines, with their reason, beside the table, in one folder per file."""
     rejected = with_reason(lines).where(F.col("reason").isNotNull())
-    attempt = uuid.uuid4().hex[:12]
-    path = f"{quarantine_path(table)}/batch-{batch}-{attempt}"
-    rejected.write.parquet(path)
+    path = f"{quarantine_path(table)}/batch-{batch}-{uuid.uuid4().hex[:12]}"
+    rejected.repartition("_r").write.partitionBy("_r").parquet(path)
     return path
 
 
@@ -153,67 +155,67 @@ def catch_up(
     files: Sequence[tuple[str, dt.datetime]],
     policy: ImportPolicy = ImportPolicy(),
     chunk_files: int | None = None,
-    max_chunks: int | None = None,
+    stop_after: int | None = None,
 ) -> list[dict]:
-    """Apply the files the table's log does not name yet, ``chunk_files`` per commit.
+    """Apply the files the table's log does not name yet, up to ``chunk_files`` in one pass.
 
     ``lines`` holds the raw lines of all files (``source_file``, the eleven
-    texts and ``n_fields`` or ``malformed``). ``max_chunks`` stops after that
-    many commits, as an interrupted run would. Returns the run rows written.
+    texts and ``n_fields`` or ``malformed``). ``stop_after`` commits that many
+    files only, as a run does that is stopped there. Returns the run rows written.
     """
     done = table.committed_files()
     todo = [(n, t) for n, t in files if n not in done]
     size = chunk_files or max(len(todo), 1)
-    written: list[dict] = []
-    for k, start in enumerate(range(0, len(todo), size)):
-        if max_chunks is not None and k >= max_chunks:
-            break
+    left = len(todo) if stop_after is None else stop_after
+    for start in range(0, len(todo), size):
         chunk = todo[start:start + size]
-        names = [n for n, _ in chunk]
-        chunk_lines = lines.where(F.col("source_file").isin(names))
-        batch = table.next_batch()
-        last_id = table.last_id()
-        quarantine = _quarantine(table, chunk_lines, batch)
-        if policy.mode == HISTORY:
-            result = replay_history(table.read(), chunk_lines, chunk, last_id, policy)
-            data, mode, new_last = result.appended, APPEND, result.last_id
-            runs = result.runs
-            changed = True
+        if left <= 0:
+            break
+        if len(chunk) == 1:
+            (name, landed), = chunk
+            import_snapshot(table, lines.where(F.col("source_file") == F.lit(name)), name, landed, policy)
         else:
-            replay = replay_sync(table.read(), chunk_lines, chunk, last_id, policy)
-            data, mode, new_last = replay.table, REPLACE, replay.last_id
-            runs = replay.runs
-            changed = bool(replay.applied)
-        path = table.write_data(data, batch) if changed else None
-        run_rows = [r.asDict() for r in runs.collect()]
-        order = {n: i for i, n in enumerate(names)}
-        run_rows.sort(key=lambda r: order[r["source_file"]])
-        commits = []
-        for j, r in enumerate(run_rows):
-            last = j == len(run_rows) - 1
-            commits.append(
-                Commit(
-                    batch + j,
-                    "append" if policy.mode == HISTORY else "import",
-                    mode if (last and path) else UNCHANGED,
-                    path if last else None,
-                    new_last,
-                    r["run_at"],
-                    source_file=r["source_file"],
-                    level=r["level"],
-                    outcome=r["outcome"],
-                    message=r["message"],
-                    staged=r["staged"],
-                    rejected=r["rejected"],
-                    deleted=r["deleted"],
-                    updated=r["updated"],
-                    inserted=r["inserted"],
-                    touched=r["touched"],
-                    month=r["month"],
-                    quarantine_path=quarantine if last else None,
-                )
+            commits = _replay_chunk(table, lines, chunk, policy)
+            table.commit_many(commits[:left])
+        left -= len(chunk)
+    names = {n for n, _ in todo}
+    return [r for r in table.records() if r["source_file"] in names]
+
+
+def _replay_chunk(
+    table: StoredTable, lines: DataFrame, files: Sequence[tuple[str, dt.datetime]], policy: ImportPolicy
+) -> list[Commit]:
+    """Write what each file makes of the table, in one job; returns one commit per file."""
+    batch, last_id = table.next_batch(), table.last_id()
+    ranked = _ranked_files(table.spark, files).select("source_file", F.col("_i").alias("_r"))
+    lines = lines.join(broadcast_if_small(ranked), "source_file")
+    quarantine = _quarantine(table, lines, batch)
+    lines = lines.drop("_r")
+    history = policy.mode == HISTORY
+    replay = (replay_history if history else replay_sync)(table.read(), lines, files, last_id, policy)
+    runs = {r["source_file"]: r.asDict() for r in replay.runs.collect()}
+    rows = sum(r["updated"] + r["inserted"] for r in runs.values())
+    folder = table.write_versions(replay.appended if history else replay.versions, batch, rows) if rows else None
+    unkeyed = None
+    if not history and replay.applied and replay.unkeyed_until > 1 and not replay.unkeyed.isEmpty():
+        unkeyed = table.write_data(replay.unkeyed, batch)
+    commits = []
+    for r, (name, _) in enumerate(files, start=1):
+        run = runs[name]
+        paths = [f"{folder}/_r={r}"] if run["updated"] + run["inserted"] else []
+        if unkeyed and r < replay.unkeyed_until:
+            paths.append(unkeyed)
+        last_id += run["inserted"]
+        applied = run["outcome"] == OUTCOME_SUCCESS
+        commits.append(
+            Commit(
+                batch + r - 1,
+                "append" if history else "import",
+                (APPEND if history else REPLACE) if applied else UNCHANGED,
+                paths if applied else [],
+                last_id,
+                quarantine_path=f"{quarantine}/_r={r}" if run["rejected"] else None,
+                **run,
             )
-        table.commit_many(commits)
-        written.extend(run_rows)
-    return written
-
+        )
+    return commits

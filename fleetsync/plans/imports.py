@@ -137,7 +137,7 @@ def import_snapshot(
                     batch,
                     "import" if policy.mode == SYNC else "append",
                     UNCHANGED,
-                    None,
+                    [],
                     table.last_id(),
                     as_of,
                     source_file=source_file,
@@ -195,7 +195,7 @@ def _sync(
             batch,
             "import",
             REPLACE,
-            path,
+            [path],
             last_id + inserted,
             as_of,
             source_file=source_file,
@@ -233,7 +233,7 @@ def _append(
             batch,
             "append",
             APPEND,
-            path,
+            [path],
             last_id + inserted,
             as_of,
             source_file=source_file,

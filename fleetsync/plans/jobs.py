@@ -369,18 +369,16 @@ def sync_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return replay.changes.select("source_file", "id", "serial_number", "action")
 
 
-def resume_sync_after_stop(
-    spark: SparkSession, folder: str, stop_after_chunks: int = 2, chunk_files: int = 40
-) -> DataFrame:
-    """Stop a chunked catch-up part way, leave a half-written version behind, then resume."""
+def resume_sync_after_stop(spark: SparkSession, folder: str, stop_after: int = 50) -> DataFrame:
+    """Stop a catch-up after some files, leave a half-written version behind, then resume."""
     files = files_in_order(tables.snapshot_files(spark, folder))
     lines = tables.snapshot_rows(spark, folder)
     table = _stored_state(spark, folder, "sync-resume")
-    catch_up(table, lines, files, chunk_files=chunk_files, max_chunks=stop_after_chunks)
+    catch_up(table, lines, files, stop_after=stop_after)
     # A write cut short by the stop: its folder exists but no commit names it.
     table.write_data(table.read().limit(1), table.next_batch())
     resumed = StoredTable(spark, table.root, table.name)
-    catch_up(resumed, lines, files, chunk_files=chunk_files)
+    catch_up(resumed, lines, files)
     return resumed.read()
 
 

@@ -15,14 +15,17 @@ a complete snapshot:
 
 The job therefore groups each file's keyed lines per serial, finds islands
 with a window over each serial's applied files (gaps and islands), and
-derives from them the final table, the per-file counts of the run log and
-the per-file change log. Which files fail (a stored serial matching two or
-more lines of a file, or a policy refusal) depends on the table before each
-file; that is decided on the small per-file catalogue, from the pairs
-(file with a repeated serial, earlier file holding that serial).
-
-Everything that scales with the data runs as shuffles keyed by serial; only
-per-file figures (one row per delivered file) reach the Spark driver.
+derives from them the table after every file, the counts of the run log and
+the change log. Which files fail (a stored serial matching two or more lines
+of a file, or a policy refusal) depends on the table before each file; that
+is decided on the small per-file catalogue, from the pairs (file with a
+repeated serial, earlier file holding that serial).
+
+Windows and joins that find out which row lives where carry only serials,
+file positions, ids and line numbers. The lines' other fields are stored once
+and fetched at the end by line number, for the versions that are asked for.
+Everything that scales with the data runs as shuffles keyed by serial or line;
+only per-file figures (one row per delivered file) reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -36,10 +39,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetsync.functions.text import is_blank, text_key
-from fleetsync.functions.time import ts_literal
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.staging import clean_snapshot, drop_blank_keys, with_reason
-from fleetsync.operators.sync import DELETE, INSERT, UPDATED_FIELDS, keep_latest
+from fleetsync.operators.sync import DELETE, INSERT, keep_latest
 from fleetsync.plans.imports import ImportPolicy
 from fleetsync.schema import (
     FILE_FIELDS,
@@ -47,7 +49,7 @@ from fleetsync.schema import (
     OUTCOME_SUCCESS,
     TABLE_COLUMNS,
 )
-from fleetsync.session import broadcast_if_small
+from fleetsync.session import broadcast_if_small, new_work_folder
 
 RUN_COLUMNS = [
     "run_at",
@@ -67,8 +69,17 @@ RUN_COLUMNS = [
 
 @dataclass
 class Replay:
-    """Result of a catch-up: final table, one run row per file, and the change log."""
+    """Result of a catch-up: the table after every file, one run row per file, and the change log.
 
+    ``versions`` holds the rows with a serial of the table after each applied
+    file, whose position in the list of files is ``_r``. Rows without one never
+    change: ``unkeyed`` belongs to each version before the file at position
+    ``unkeyed_until``.
+    """
+
+    versions: DataFrame
+    unkeyed: DataFrame
+    unkeyed_until: int
     table: DataFrame
     runs: DataFrame
     changes: DataFrame
@@ -129,20 +140,26 @@ def replay_sync(
     keyed = keyed.join(cat_b.select("source_file", "_r"), "source_file")
     if policy.on_duplicate == "latest":
         keyed = keep_latest(keyed, by=("_r",))
-    keyed = keyed.withColumn("_key", text_key("serial_number")).checkpoint(eager=True)
+    work = new_work_folder(spark, "replay")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
-    # One row per (file, serial): how many lines, and one line's values.
-    line = F.struct(*[F.col(c) for c in UPDATED_FIELDS])
-    groups = keyed.groupBy("_r", "_key").agg(F.count(F.lit(1)).alias("_n"), F.max(line).alias("_line"))
-    groups = groups.checkpoint(eager=True)
+    keyed = store(keyed.select("_r", F.monotonically_increasing_id().alias("_line"), *FILE_FIELDS), "lines")
 
+    # Each spelling of a serial with the one that stands for all that compare equal, so that later steps hash plain text.
     stored = initial.select(*TABLE_COLUMNS)
-    stored_keys = (
-        stored.where(F.col("serial_number").isNotNull())
-        .groupBy(text_key("serial_number").alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(F.lit(0).alias("_r"), "_key", "_n")
-    )
+    with_serial = stored.where(F.col("serial_number").isNotNull())
+    spellings = keyed.select("serial_number").union(with_serial.select("serial_number")).distinct()
+    same = Window.partitionBy(text_key("serial_number"))
+    keys = broadcast_if_small(store(spellings.withColumn("_key", F.min("serial_number").over(same)), "keys"))
+    serials = keyed.select("_r", "_line", "serial_number").join(keys, "serial_number")
+
+    # One row per (file, serial): how many lines, and one of them.
+    groups = store(serials.groupBy("_r", "_key").agg(F.count(F.lit(1)).alias("_n"), F.min("_line").alias("_line")), "groups")
+    stored_ids = with_serial.select("id", "serial_number").join(keys, "serial_number")
+    stored_keys = stored_ids.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).select(F.lit(0).alias("_r"), "_key", "_n")
 
     # Which earlier file (0 = the initial table) holds a serial repeated in a later file.
     repeated = groups.where(F.col("_n") >= 2).select("_r", "_key")
@@ -184,91 +201,59 @@ def replay_sync(
     # Presence of each serial in applied files (index 0: the initial table).
     present = (
         groups.join(order, "_r")
-        .select("_i", "_key", "_n", "_line")
-        .unionByName(
-            stored_keys.select(
-                F.lit(0).alias("_i"), "_key", "_n", F.lit(None).cast(groups.schema["_line"].dataType).alias("_line")
-            )
-        )
+        .select("_i", "_r", "_key", "_n", "_line")
+        .unionByName(stored_keys.withColumn("_i", F.lit(0)), allowMissingColumns=True)
     )
     by_key = Window.partitionBy("_key").orderBy("_i")
     islands = present.withColumn("_island", F.col("_i") - F.row_number().over(by_key))
     span = Window.partitionBy("_key", "_island")
-    islands = (
+    islands = store(
         islands.withColumn("_s", F.min("_i").over(span))
         .withColumn("_e", F.max("_i").over(span))
         .withColumn("_c", F.first("_n").over(span.orderBy("_i")))
-        .checkpoint(eager=True)
+        .drop("_island"),
+        "islands",
     )
 
-    # Lines inserted when an island starts at an applied file, numbered by file.
-    starts = islands.where((F.col("_i") == F.col("_s")) & (F.col("_s") >= 1)).select("_i", "_key", "_e")
-    new_lines = (
-        keyed.join(order, "_r")
-        .join(starts, ["_i", "_key"])
-        .select("_i", "_key", "_e", *FILE_FIELDS)
+    # The rows of each island: stored ones, or the lines of the file it starts at, numbered by file.
+    starts = islands.where((F.col("_i") == F.col("_s")) & (F.col("_s") >= 1)).select("_i", "_r", "_key", "_s", "_e")
+    new_lines = serials.join(starts, ["_r", "_key"]).select("_i", "_r", "_key", "_s", "_e", "_line", "serial_number")
+    inserted = assign_ids(new_lines.withColumn("id", F.lit(0).cast("long")), last_id, group_col="_i")
+    kept_from = islands.where((F.col("_i") == 0)).select("_key", "_s", "_e")
+    members = stored_ids.join(kept_from, "_key").select("_key", "_s", "_e", "id", "serial_number").unionByName(
+        inserted.select("_key", "_s", "_e", "id", "serial_number")
     )
-    numbered = assign_ids(new_lines.withColumn("id", F.lit(0).cast("long")), last_id, group_col="_i")
 
-    nulls = stored.where(F.col("serial_number").isNull())
-    initial_keyed = stored.where(F.col("serial_number").isNotNull()).withColumn(
-        "_key", text_key("serial_number")
+    # -- the table after every applied file ---------------------------------
+    updated = islands.where(F.col("_i") > F.col("_s")).select("_r", "_key", "_s", "_line").join(
+        members.drop("_e"), ["_key", "_s"]
     )
-
-    # -- final table -------------------------------------------------------
+    rows = updated.select("_r", "_line", "id", "serial_number").unionByName(
+        inserted.select("_r", "_line", "id", "serial_number")
+    )
+    stamps = cat_b.select("_r", F.col("landed_at").alias("imported_at"), "source_file")
+    versions = (
+        rows.join(keyed.drop("serial_number"), ["_r", "_line"])
+        .join(stamps, "_r")
+        .select("_r", *TABLE_COLUMNS)
+    )
+    nulls = stored.where(F.col("serial_number").isNull())
     if m == 0:
         table = stored
     else:
-        last_lines = islands.where(F.col("_i") == m).select("_key", "_s", F.col("_line").alias("_last"))
-        from_initial = initial_keyed.join(last_lines.where(F.col("_s") == 0), "_key")
-        from_inserts = numbered.where(F.col("_e") == m).join(last_lines, "_key")
-
-        def updated_cols() -> list:
-            return [F.col("_last")[c].alias(c) if c in UPDATED_FIELDS else F.col(c) for c in FILE_FIELDS]
-
-        final_stamp = ts_literal(landed[applied[-1]])
-        final_name = F.lit(names[applied[-1]])
-        part_initial = from_initial.select(
-            "id", *updated_cols(), final_stamp.alias("imported_at"), final_name.alias("source_file")
-        )
-        part_inserted = from_inserts.select(
-            "id",
-            *[
-                F.when(F.col("_i") < m, F.col("_last")[c]).otherwise(F.col(c)).alias(c)
-                if c in UPDATED_FIELDS
-                else F.col(c)
-                for c in FILE_FIELDS
-            ],
-            final_stamp.alias("imported_at"),
-            final_name.alias("source_file"),
-        )
-        table = part_initial.unionByName(part_inserted)
+        table = versions.where(F.col("_r") == applied[-1]).drop("_r")
         if first_empty is None:
             table = table.unionByName(nulls)
 
     # -- change log --------------------------------------------------------
-    ended = islands.where((F.col("_i") == F.col("_e")) & (F.col("_e") < m)).select(
-        "_key", "_s", (F.col("_e") + 1).alias("_at")
-    )
-    removed_initial = initial_keyed.join(ended.where(F.col("_s") == 0), "_key").select(
-        "_at", "id", "serial_number"
-    )
-    removed_inserted = numbered.join(
-        ended.where(F.col("_s") >= 1), (numbered["_key"] == ended["_key"]) & (numbered["_i"] == ended["_s"])
-    ).select("_at", "id", "serial_number")
-    removed = removed_initial.unionByName(removed_inserted)
+    removed = members.where(F.col("_e") < m).select((F.col("_e") + 1).alias("_i"), "id", "serial_number")
     if first_empty is not None:
-        removed = removed.unionByName(nulls.select(F.lit(first_empty).alias("_at"), "id", "serial_number"))
-    if index:
-        named = spark.createDataFrame([(i, names[r]) for r, i in index.items()], "_i int, source_file string")
-        moved = removed.select(F.col("_at").alias("_i"), "id", "serial_number", F.lit(DELETE).alias("action")).unionByName(
-            numbered.select("_i", "id", "serial_number", F.lit(INSERT).alias("action"))
-        )
-        changes = moved.join(broadcast_if_small(named), "_i").select("source_file", "id", "serial_number", "action")
-    else:
-        changes = spark.createDataFrame(
-            [], "source_file string, id bigint, serial_number string, action string"
-        )
+        removed = removed.unionByName(nulls.select(F.lit(first_empty).alias("_i"), "id", "serial_number"))
+    named = spark.createDataFrame([(i, names[r]) for r, i in index.items()], "_i int, source_file string")
+    moved = removed.withColumn("action", F.lit(DELETE)).unionByName(
+        inserted.select("_i", "id", "serial_number", F.lit(INSERT).alias("action"))
+    )
+    changes = moved.join(broadcast_if_small(named), "_i").select("source_file", "id", "serial_number", "action")
 
     # -- run rows ----------------------------------------------------------
     counts = {i: {"deleted": 0, "updated": 0, "inserted": 0} for i in range(1, m + 1)}
@@ -338,6 +323,9 @@ def replay_sync(
         "month", F.date_format("run_at", "yyyy-MM")
     )
     return Replay(
+        versions,
+        nulls,
+        applied[first_empty - 1] if first_empty is not None else len(files) + 1,
         table.select(*TABLE_COLUMNS),
         runs.select(*RUN_COLUMNS),
         changes,

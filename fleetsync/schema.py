@@ -126,7 +126,7 @@ RUN_COLUMNS: list[str] = [
     "month",
 ]
 
-# One row per commit of a stored table: which data folder makes up the table
+# One row per commit of a stored table: which data folders make up the table
 # after it, the last id handed out, and for imports the run's outcome and
 # counts. Import commits double as the run log.
 LOG_SCHEMA = T.StructType(
@@ -134,7 +134,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType(), False),
         T.StructField("kind", T.StringType(), False),
         T.StructField("mode", T.StringType(), False),
-        T.StructField("data_path", T.StringType(), True),
+        T.StructField("data_paths", T.ArrayType(T.StringType(), False), False),
         T.StructField("last_id", T.LongType(), False),
         T.StructField("run_at", T.TimestampNTZType(), False),
         T.StructField("source_file", T.StringType(), True),

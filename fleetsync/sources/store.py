@@ -5,11 +5,13 @@ folder that the same plan reads loses the data. So every change to a table
 is written to a fresh data folder, and becomes the table only when a
 one-row commit record naming it is appended to the table's log::
 
-    <root>/data/v000003-1f2e.../part-*.parquet   one folder per write attempt
+    <root>/data/v000003-1f2e.../part-*.parquet   one folder per write attempt,
+    <root>/data/v000004-9b0c.../_r=7/...         or one per version, if one job writes many
     <root>/log/part-*.parquet                    one file per write, one row per commit
 
-A commit either replaces the table with its folder (an import, a purge or a
-compaction) or adds its folder to the table (a history append). Readers
+A commit either replaces the table with its folders (an import, a purge or a
+compaction) or adds its folders to the table (a history append). Every version
+stays readable, also those a catch-up of many files wrote in one job. Readers
 take the latest replace and the appends after it; a folder no commit names,
 such as one left by a crashed write, is never read. Import commits carry the
 run's outcome and counts, so the log is also the import run table, and the
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -34,6 +37,9 @@ REPLACE = "replace"
 APPEND = "append"
 UNCHANGED = "none"
 
+# About how many rows a data file holds.
+ROWS_PER_FILE = 2_000_000
+
 
 @dataclass
 class Commit:
@@ -42,7 +48,7 @@ class Commit:
     batch_id: int
     kind: str
     mode: str
-    data_path: str | None
+    data_paths: Sequence[str]
     last_id: int
     run_at: dt.datetime
     source_file: str | None = None
@@ -64,7 +70,7 @@ class Commit:
             self.batch_id,
             self.kind,
             self.mode,
-            self.data_path,
+            list(self.data_paths),
             self.last_id,
             self.run_at,
             self.source_file,
@@ -103,20 +109,19 @@ class StoredTable:
                 raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _load(self) -> list:
+    def records(self) -> list[dict]:
         """The commit records, oldest first: one small row per write, read once per object.
 
         This object is the table's only writer, so it keeps the records it
         appends itself instead of listing the log folder again.
         """
         if self._records is None:
-            cols = ["batch_id", "kind", "mode", "data_path", "last_id", "source_file"]
-            self._records = [r.asDict() for r in self.log().select(*cols).orderBy("batch_id").collect()]
+            self._records = [r.asDict() for r in self.log().orderBy("batch_id").collect()]
         return self._records
 
     def _commits(self) -> list:
         """Commits from the latest replace on, oldest first."""
-        records = self._load()
+        records = self.records()
         starts = [i for i, r in enumerate(records) if r["mode"] == REPLACE]
         return records[starts[-1]:] if starts else []
 
@@ -125,7 +130,7 @@ class StoredTable:
 
     def head(self):
         """The latest commit, or None."""
-        records = self._load()
+        records = self.records()
         return records[-1] if records else None
 
     def last_id(self) -> int:
@@ -134,7 +139,7 @@ class StoredTable:
 
     def committed_files(self, kinds: tuple[str, ...] = ("import", "append")) -> set[str]:
         """Source files already applied, failed or not: a restart skips them."""
-        return {r["source_file"] for r in self._load() if r["kind"] in kinds and r["source_file"]}
+        return {r["source_file"] for r in self.records() if r["kind"] in kinds and r["source_file"]}
 
     def runs(self) -> DataFrame:
         """The import run table: one row per applied or failed snapshot file."""
@@ -142,17 +147,39 @@ class StoredTable:
 
     # -- data ------------------------------------------------------------
     def paths(self) -> list[str]:
-        return [r["data_path"] for r in self._commits() if r["mode"] in (REPLACE, APPEND)]
+        return [path for r in self._commits() if r["mode"] in (REPLACE, APPEND) for path in r["data_paths"]]
 
     def read(self) -> DataFrame:
         """The current table: the latest replaced version plus the appends after it."""
         return self._scan().select(*TABLE_COLUMNS)
 
     def _scan(self) -> DataFrame:
-        paths = self.paths()
-        if not paths:
+        if not self.exists():
             raise RuntimeError(f"table {self.root} has not been created")
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(*paths)
+        paths = self.paths()
+        # A version without rows has no folder.
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], TABLE_SCHEMA)
+
+    def read_after(self, files: Sequence[str]) -> DataFrame:
+        """The table as it was after the import of each of ``files``, which the column ``after`` names.
+
+        For tables that imports replace. A file that failed left the table as it was.
+        """
+        wanted, current, folders = set(files), [], []
+        for record in self.records():
+            if record["mode"] == REPLACE:
+                current = record["data_paths"]
+            if record["source_file"] in wanted:
+                folders += [(record["source_file"], path) for path in current]
+        if not folders:
+            return self.spark.createDataFrame([], TABLE_SCHEMA).select(F.lit("").alias("after"), "*")
+        stored = self.spark.read.schema(TABLE_SCHEMA).parquet(*sorted({path for _, path in folders}))
+        folder = F.regexp_extract("_metadata.file_path", "/data/(v[^/]+(/_r=[0-9]+)?)/[^/]+$", 1)
+        # Several versions may share a folder, such as that of the rows without a serial.
+        after = self.spark.createDataFrame(
+            [(name, path[len(self.data_dir) + 1:]) for name, path in folders], "after string, _folder string"
+        )
+        return stored.withColumn("_folder", folder).join(F.broadcast(after), "_folder").select("after", *TABLE_COLUMNS)
 
     def new_data_path(self, batch_id: int) -> str:
         return f"{self.data_dir}/v{batch_id:06d}-{uuid.uuid4().hex[:12]}"
@@ -163,6 +190,17 @@ class StoredTable:
         df.select(*TABLE_COLUMNS).write.parquet(path)
         return path
 
+    def write_versions(self, df: DataFrame, batch_id: int, rows: int) -> str:
+        """Write the rows of many versions, told apart by ``_r``, in one job; returns the folder above theirs.
+
+        ``rows`` is their number in all. Large versions are spread over several files.
+        """
+        path = self.new_data_path(batch_id)
+        parts = max(1, rows // ROWS_PER_FILE)
+        spread = df.repartition("_r", F.pmod("id", F.lit(parts)))
+        spread.select("_r", *TABLE_COLUMNS).write.partitionBy("_r").parquet(path)
+        return path
+
     def commit(self, commit: Commit) -> None:
         """Append the commit record: the single step that makes a write visible."""
         self.commit_many([commit])
@@ -178,17 +216,7 @@ class StoredTable:
             return
         rows = self.spark.createDataFrame([c.as_row() for c in commits], LOG_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(self.log_dir)
-        for commit in commits:
-            self._load().append(
-                {
-                    "batch_id": commit.batch_id,
-                    "kind": commit.kind,
-                    "mode": commit.mode,
-                    "data_path": commit.data_path,
-                    "last_id": commit.last_id,
-                    "source_file": commit.source_file,
-                }
-            )
+        self.records().extend(dict(zip(LOG_SCHEMA.names, c.as_row())) for c in commits)
 
     def quarantined(self) -> DataFrame | None:
         """Rejected lines of all committed imports, with their reason; None before the first one.
@@ -215,19 +243,10 @@ class StoredTable:
         last = stored.agg(F.max("id")).collect()[0][0] or 0
         run_at = as_of or dt.datetime(1970, 1, 1)
         self.commit(
-            Commit(batch, "create", REPLACE, path, int(last), run_at, message="table created")
+            Commit(batch, "create", REPLACE, [path], int(last), run_at, message="table created")
         )
         return self
 
-    def replace(self, df: DataFrame, kind: str, run_at: dt.datetime, message: str, **counts) -> str:
-        """Write ``df`` as the table's next version and commit it."""
-        batch = self.next_batch()
-        path = self.write_data(df, batch)
-        self.commit(
-            Commit(batch, kind, REPLACE, path, self.last_id(), run_at, message=message, **counts)
-        )
-        return path
-
     # -- size ------------------------------------------------------------
     def size(self) -> DataFrame:
         """Rows, bytes of every retained data file, and bytes of the current version's files."""

@@ -32,7 +32,7 @@ def test_history_appends_each_new_pair_once(spark):
     assert got == [("SN-2", "a.csv", T1, 2), ("SN-3", "b.csv", T2, 3)]
     runs = {r["source_file"]: r["inserted"] for r in result.runs.collect()}
     assert runs == {"a.csv": 1, "b.csv": 1}
-    again = replay_history(hist.unionByName(result.appended), raw, [("a.csv", T1)], last_id=3)
+    again = replay_history(hist.unionByName(result.appended.drop("_r")), raw, [("a.csv", T1)], last_id=3)
     assert again.appended.count() == 0
 
 

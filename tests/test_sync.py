@@ -154,13 +154,14 @@ def test_ids_are_never_reused_after_a_delete(spark):
     assert len(final) == len(rows) - sum(r["deleted"] for r in runs) + inserted
 
 
-@pytest.mark.parametrize("chunk", [1, 2])
-def test_resume_after_stop_matches_an_uninterrupted_run(spark, chunk):
+@pytest.mark.parametrize("stop_after, chunk", [(1, 1), (1, None), (2, 2), (3, None), (4, 3), (5, None)])
+def test_resume_after_stop_matches_an_uninterrupted_run(spark, stop_after, chunk):
     rows, raw, files = _three_files(spark)
     whole = _table(spark, rows, "whole")
     catch_up(whole, raw, files)
     stopped = _table(spark, rows, "stopped")
-    catch_up(stopped, raw, files, chunk_files=chunk, max_chunks=1)
+    catch_up(stopped, raw, files, chunk_files=chunk, stop_after=stop_after)
+    assert [r["source_file"] for r in stopped.records()[1:]] == [n for n, _ in files[:stop_after]]
     # A version written but never committed is never read.
     stopped.write_data(stopped.read().limit(1), stopped.next_batch())
     resumed = StoredTable(spark, stopped.root)
@@ -168,6 +169,23 @@ def test_resume_after_stop_matches_an_uninterrupted_run(spark, chunk):
     assert _without_ids(resumed.read().collect()) == _without_ids(whole.read().collect())
     names = [r["source_file"] for r in resumed.runs().collect()]
     assert sorted(names) == sorted(n for n, _ in files)
+    assert resumed.last_id() == whole.last_id()
+    assert resumed.quarantined().count() == whole.quarantined().count() == 1
+
+
+@pytest.mark.parametrize("chunk", [1, None])
+def test_each_file_leaves_a_version_that_stays_readable(spark, chunk):
+    rows, raw, files = _three_files(spark)
+    table = _table(spark, rows, "versions")
+    catch_up(table, raw, files, chunk_files=chunk)
+    after = table.read_after([n for n, _ in files])
+    found = {n: sorted((r["serial_number"] or "-") for r in after.where(F.col("after") == n).collect()) for n, _ in files}
+    assert found == {"a.csv": ["-", "SN-1", "SN-3", "SN-3"], "b.csv": ["-", "SN-1"], "c.csv": ["-", "SN-1"], "e.csv": [], "d.csv": ["SN-2"]}
+    counts = {r["source_file"]: r for r in table.records() if r["source_file"]}
+    size = len(rows)
+    for n, _ in files:
+        size += counts[n]["inserted"] - counts[n]["deleted"]
+        assert len(found[n]) == size
 
 
 def test_replaying_a_file_changes_only_lineage(spark):
