@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsync.functions.text import text_key
@@ -69,3 +69,12 @@ def mean_one_decimal(total: Column, n: Column) -> Column:
     tenths = ((magnitude - F.pmod(magnitude, divisor)) / divisor).cast("decimal(38,0)")
     signed = F.when(total < 0, -tenths).otherwise(tenths)
     return F.when(n > 0, (signed / 10).cast("decimal(10,1)"))
+
+
+def plain_keys(serials: DataFrame) -> DataFrame:
+    """Every distinct ``serial_number`` with ``_key``, the spelling that stands for all that compare equal.
+
+    Joined once, it lets later steps hash and compare plain text.
+    """
+    same = Window.partitionBy(text_key("serial_number"))
+    return serials.distinct().withColumn("_key", F.min("serial_number").over(same))

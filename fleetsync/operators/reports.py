@@ -9,6 +9,7 @@ columns reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,18 +160,18 @@ def bi_feed(t: DataFrame) -> DataFrame:
     )
 
 
-def find_duplicates(t: DataFrame) -> DataFrame:
-    """Serial and check-in pairs stored more than once; NULLs group together."""
+def find_duplicates(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Serial and check-in pairs stored more than once, per value of ``by``; NULLs group together."""
     out = group_text(
         t,
         "serial_number",
         "SerialNumber",
         partial=[F.count(F.lit(1)).alias("_rows")],
         final=[F.sum("_rows").alias("Ocorrencias")],
-        by=("check_in",),
+        by=(*by, "check_in"),
     )
     return (
         out.where(F.col("Ocorrencias") > 1)
-        .select("SerialNumber", F.col("check_in").alias("CheckIn"), "Ocorrencias")
+        .select(*by, "SerialNumber", F.col("check_in").alias("CheckIn"), "Ocorrencias")
         .orderBy(F.desc("Ocorrencias"))
     )

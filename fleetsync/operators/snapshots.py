@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsync.functions.parse import parse_days, parse_timestamp
@@ -212,3 +212,23 @@ def distinct_serials(keyed: DataFrame) -> DataFrame:
         F.sum("_lines").alias("lines"),
     )
     return out.select("Cliente", "printers", "lines")
+
+
+def entity_trend(closing: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Rows per customer in each week's closing table, and the change from the week before.
+
+    ``closing`` holds the closing tables, each marked ``after`` the file that
+    closed its week; ``weeks`` gives that file's ``week`` and the week's
+    ``number`` from 0. Each count is entered twice, once for its own week and once
+    as what the next week starts from, so no week is joined to another.
+    """
+    counts = closing.groupBy("after", "entity").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(weeks), "after")
+    same = Window.partitionBy(text_key("entity"))
+    names = counts.select("entity").distinct().withColumn("Cliente", F.min("entity").over(same))
+    counts = counts.join(names, counts["entity"].eqNullSafe(names["entity"])).select("number", "Cliente", "n")
+    entered = counts.withColumn("before", F.lit(0)).unionByName(
+        counts.select(F.col("number") + 1, "Cliente", F.lit(0), "n").toDF("number", "Cliente", "n", "before")
+    )
+    trend = entered.groupBy("number", "Cliente").agg(F.sum("n").alias("printers"), F.sum("before").alias("before"))
+    change = F.when(F.col("number") > 0, F.col("printers") - F.col("before"))
+    return trend.join(F.broadcast(weeks), "number").select("week", "Cliente", "printers", change.alias("change"))

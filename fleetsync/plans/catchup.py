@@ -43,7 +43,8 @@ class HistoryReplay:
     last_id: int
 
 
-def _ranked_files(spark: SparkSession, files: Sequence[tuple[str, dt.datetime]]) -> DataFrame:
+def ranked_files(spark: SparkSession, files: Sequence[tuple[str, dt.datetime]]) -> DataFrame:
+    """The files, one row each, with their position from 1 and landing time."""
     schema = T.StructType(
         [
             T.StructField("source_file", T.StringType(), False),
@@ -71,7 +72,7 @@ def replay_history(
     nothing and its run row records the failure.
     """
     spark = history.sparkSession
-    ranked = broadcast_if_small(_ranked_files(spark, files))
+    ranked = broadcast_if_small(ranked_files(spark, files))
     tagged = with_reason(lines).join(ranked, "source_file")
     figures = {
         r["_i"]: r
@@ -141,7 +142,7 @@ def replay_history(
     )
 
 
-def _quarantine(table: StoredTable, lines: DataFrame, batch: int) -> str:
+def quarantine_lines(table: StoredTable, lines: DataFrame, batch: int) -> str:
     """Keep the files' invalid lines, with their reason, beside the table, in one folder per file."""
     rejected = with_reason(lines).where(F.col("reason").isNotNull())
     path = f"{quarantine_path(table)}/batch-{batch}-{uuid.uuid4().hex[:12]}"
@@ -187,9 +188,9 @@ def _replay_chunk(
 ) -> list[Commit]:
     """Write what each file makes of the table, in one job; returns one commit per file."""
     batch, last_id = table.next_batch(), table.last_id()
-    ranked = _ranked_files(table.spark, files).select("source_file", F.col("_i").alias("_r"))
+    ranked = ranked_files(table.spark, files).select("source_file", F.col("_i").alias("_r"))
     lines = lines.join(broadcast_if_small(ranked), "source_file")
-    quarantine = _quarantine(table, lines, batch)
+    quarantine = quarantine_lines(table, lines, batch)
     lines = lines.drop("_r")
     history = policy.mode == HISTORY
     replay = (replay_history if history else replay_sync)(table.read(), lines, files, last_id, policy)

@@ -23,9 +23,11 @@ from fleetsync.functions.parse import DAY_FIRST
 from fleetsync.operators import maintenance, outages, reports, snapshots, staging
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.sync import DELETE, INSERT, KEEP, UPDATE, plan_sync
-from fleetsync.plans.catchup import catch_up, replay_history
+from fleetsync.plans.catchup import catch_up
 from fleetsync.plans.imports import HISTORY, ImportPolicy, files_in_order
 from fleetsync.plans.replay import replay_sync
+from fleetsync.plans.schedule import RUNS, daily_runs, run_imports, run_log
+from fleetsync.plans.upkeep import import_with_upkeep, month_starts
 from fleetsync.schema import FILE_FIELDS, TABLE_COLUMNS
 from fleetsync.session import broadcast_if_small, new_work_folder
 from fleetsync.sources import tables
@@ -37,6 +39,8 @@ RETENTION_DAYS = 90
 # The recent-imports report's run time and window.
 RECENT_AS_OF = dt.datetime(2025, 12, 31, 12, 0, 0)
 RECENT_HOURS = 24
+# When the daily import starts (UTC).
+IMPORT_TIME = dt.time(8, 30)
 # Alert threshold in days offline.
 ALERT_DAYS = 7
 
@@ -361,6 +365,29 @@ def final_entity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.entity_summary(sync_snapshots(spark, folder))
 
 
+def entity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week in which a file landed and per customer, the printers offline at its end, and the change."""
+    files = files_in_order(tables.snapshot_files(spark, folder))
+    table = _sync_all(spark, folder, ImportPolicy(), "trend")
+    # The last file of each week, by its Monday.
+    closing = {landed.date() - dt.timedelta(days=landed.weekday()): name for name, landed in files}
+    weeks = spark.createDataFrame(
+        [(name, week, i) for i, (week, name) in enumerate(sorted(closing.items()))], "after string, week date, number int"
+    )
+    return snapshots.entity_trend(table.read_after(list(closing.values())), weeks)
+
+
+def scheduled_imports(spark: SparkSession, folder: str, at: dt.time = IMPORT_TIME) -> DataFrame:
+    """The run table of daily imports over the whole period, runs without a file included."""
+    files = files_in_order(tables.snapshot_files(spark, folder))
+    table = _stored_state(spark, folder, "scheduled")
+    runs = daily_runs([landed for _, landed in files], at)
+    if not runs:
+        return spark.createDataFrame([], RUNS)
+    run_imports(table, tables.snapshot_rows(spark, folder), files, runs)
+    return run_log(table)
+
+
 def sync_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per applied file, the printers it removed (back online) and inserted (newly offline)."""
     files = files_in_order(tables.snapshot_files(spark, folder))
@@ -450,6 +477,14 @@ def monthly_maintenance(
     return table.read()
 
 
+def maintenance_log(spark: SparkSession, folder: str, days: int = RETENTION_DAYS) -> DataFrame:
+    """What each monthly maintenance of the history table did while all files were imported."""
+    files = files_in_order(tables.snapshot_files(spark, folder))
+    table = _stored_history(spark, folder, "maintenance")
+    runs = month_starts([landed for _, landed in files])
+    return import_with_upkeep(table, tables.snapshot_rows(spark, folder), files, runs, days)
+
+
 def publish_dashboard_feed(spark: SparkSession, folder: str, view: str = "painel_offline") -> DataFrame:
     """Publish the dashboard feed as a view and as Parquet and CSV exports; return the Parquet copy."""
     target = new_work_folder(spark, "dashboard")

@@ -38,7 +38,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetsync.functions.text import is_blank, text_key
+from fleetsync.functions.text import is_blank
+from fleetsync.operators.grouping import plain_keys
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.staging import clean_snapshot, drop_blank_keys, with_reason
 from fleetsync.operators.sync import DELETE, INSERT, keep_latest
@@ -148,12 +149,10 @@ def replay_sync(
 
     keyed = store(keyed.select("_r", F.monotonically_increasing_id().alias("_line"), *FILE_FIELDS), "lines")
 
-    # Each spelling of a serial with the one that stands for all that compare equal, so that later steps hash plain text.
     stored = initial.select(*TABLE_COLUMNS)
     with_serial = stored.where(F.col("serial_number").isNotNull())
-    spellings = keyed.select("serial_number").union(with_serial.select("serial_number")).distinct()
-    same = Window.partitionBy(text_key("serial_number"))
-    keys = broadcast_if_small(store(spellings.withColumn("_key", F.min("serial_number").over(same)), "keys"))
+    spellings = keyed.select("serial_number").union(with_serial.select("serial_number"))
+    keys = broadcast_if_small(store(plain_keys(spellings), "keys"))
     serials = keyed.select("_r", "_line", "serial_number").join(keys, "serial_number")
 
     # One row per (file, serial): how many lines, and one of them.

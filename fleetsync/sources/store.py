@@ -37,6 +37,9 @@ REPLACE = "replace"
 APPEND = "append"
 UNCHANGED = "none"
 
+# The folder of a data file, below the table's data folder.
+FOLDER_OF_FILE = "/data/(v[^/]+(/_r=[0-9]+)?)/[^/]+$"
+
 # About how many rows a data file holds.
 ROWS_PER_FILE = 2_000_000
 
@@ -174,7 +177,7 @@ class StoredTable:
         if not folders:
             return self.spark.createDataFrame([], TABLE_SCHEMA).select(F.lit("").alias("after"), "*")
         stored = self.spark.read.schema(TABLE_SCHEMA).parquet(*sorted({path for _, path in folders}))
-        folder = F.regexp_extract("_metadata.file_path", "/data/(v[^/]+(/_r=[0-9]+)?)/[^/]+$", 1)
+        folder = F.regexp_extract("_metadata.file_path", FOLDER_OF_FILE, 1)
         # Several versions may share a folder, such as that of the rows without a serial.
         after = self.spark.createDataFrame(
             [(name, path[len(self.data_dir) + 1:]) for name, path in folders], "after string, _folder string"
@@ -190,15 +193,15 @@ class StoredTable:
         df.select(*TABLE_COLUMNS).write.parquet(path)
         return path
 
-    def write_versions(self, df: DataFrame, batch_id: int, rows: int) -> str:
+    def write_versions(self, df: DataFrame, batch_id: int, rows: int, sort_by: str = "id") -> str:
         """Write the rows of many versions, told apart by ``_r``, in one job; returns the folder above theirs.
 
-        ``rows`` is their number in all. Large versions are spread over several files.
+        ``rows`` is about how many a version has. Large ones are spread over several files.
         """
         path = self.new_data_path(batch_id)
         parts = max(1, rows // ROWS_PER_FILE)
         spread = df.repartition("_r", F.pmod("id", F.lit(parts)))
-        spread.select("_r", *TABLE_COLUMNS).write.partitionBy("_r").parquet(path)
+        spread.sortWithinPartitions("_r", sort_by).select("_r", *TABLE_COLUMNS).write.partitionBy("_r").parquet(path)
         return path
 
     def commit(self, commit: Commit) -> None:
@@ -248,30 +251,25 @@ class StoredTable:
         return self
 
     # -- size ------------------------------------------------------------
-    def size(self) -> DataFrame:
-        """Rows, bytes of every retained data file, and bytes of the current version's files."""
-        current = self._scan()
-        used = (
-            current.select("_metadata.file_path", "_metadata.file_size")
-            .distinct()
-            .agg(F.coalesce(F.sum("file_size"), F.lit(0)).alias("_used"), F.lit(1).alias("_k"))
-        )
-        rows = current.agg(F.count(F.lit(1)).alias("TotalLinhas"), F.lit(1).alias("_k"))
-        total = (
+    def folder_sizes(self) -> dict[str, int]:
+        """Bytes of each data folder, one entry per version or append; files are listed, not read."""
+        files = (
             self.spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .load(self.data_dir)
-            .agg(F.sum("length").alias("_total"), F.lit(1).alias("_k"))
         )
-        return (
-            # Three one-row aggregates side by side.
-            rows.join(total, "_k")
-            .join(used, "_k")
-            .select(
-                F.lit(self.name).alias("Tabela"),
-                "TotalLinhas",
-                to_megabytes(F.col("_total")).alias("TamanhoTotalMB"),
-                to_megabytes(F.col("_used")).alias("TamanhoUsadoMB"),
-            )
+        folder = F.regexp_extract("path", FOLDER_OF_FILE, 1)
+        sizes = files.groupBy(folder.alias("folder")).agg(F.sum("length").alias("bytes")).collect()
+        return {f"{self.data_dir}/{r['folder']}": r["bytes"] for r in sizes}
+
+    def size(self) -> DataFrame:
+        """Rows, bytes of every retained data file, and bytes of the current version's files."""
+        sizes = self.folder_sizes()
+        used = sum(sizes.get(path, 0) for path in self.paths())
+        return self.read().agg(F.count(F.lit(1)).alias("TotalLinhas")).select(
+            F.lit(self.name).alias("Tabela"),
+            "TotalLinhas",
+            to_megabytes(F.lit(sum(sizes.values()))).alias("TamanhoTotalMB"),
+            to_megabytes(F.lit(used)).alias("TamanhoUsadoMB"),
         )
