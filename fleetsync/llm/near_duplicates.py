@@ -9,13 +9,15 @@ similar documents meet. Every link is confirmed on the full sets.
 Documents with equal sets form a class and only its first document is
 compared, so copies never multiply pairs. Of a band's other members, each is
 first compared with the smallest one; only members that are still in
-different groups after that are compared with each other.
+different groups after that are compared with each other. Many of those share
+much text but not enough, so they get a longer sketch, precise enough to leave
+out nearly all pairs below the least similarity before full sets are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.llm.groups import connect
-from fleetsync.llm.words import REMEMBERED_WORDS, text_bytes
+from fleetsync.llm.words import REMEMBERED_WORDS, slices, text_bytes
 from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
 
@@ -38,6 +40,9 @@ BANDS, ROWS = 40, 5
 # the 128 bits on average, and in more than 42 of them with a chance under one in a hundred million.
 SKETCH_BITS, SKETCH_DIFFERENCE = 128, 42
 
+# The longer sketch: such pairs differ in 128 of its bits on average, and in more than 178 with a chance under one in a million.
+LONG_SKETCH_BITS, LONG_SKETCH_DIFFERENCE = 1024, 178
+
 FEATURES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
 _FIFTH = np.uint64(0x9E3779B97F4A7C15)
@@ -91,10 +96,13 @@ def _permuted(values: np.ndarray) -> np.ndarray:
 def signature(shingle_set: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """Circulant MinHash: for each shift, the least permuted value over the set."""
     scattered = _permuted((shingle_set >> np.uint64(32)).astype(np.uint32))
-    shifts = np.arange(size, dtype=np.uint32)[:, None]
     least = np.full(size, 0xFFFFFFFF, np.uint32)
-    for a in range(0, len(scattered), 512):
-        np.minimum(least, _permuted(scattered[a:a + 512] + shifts).min(1), out=least)
+    # In blocks that fit a processor's cache.
+    for first in range(0, size, 128):
+        block = least[first:first + 128]
+        shifts = np.arange(first, first + len(block), dtype=np.uint32)[:, None]
+        for a in range(0, len(scattered), 512):
+            np.minimum(block, _permuted(scattered[a:a + 512] + shifts).min(1), out=block)
     return least
 
 
@@ -108,22 +116,39 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Ids and texts in parts of bounded size, however long the texts are."""
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
-            sizes, keys, signatures = [], [], []
-            for text in text_bytes(part.column(1)):
-                found = shingles(text)
-                sizes.append(len(found))
-                keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                signatures.append(signature(found))
-            stacked = np.stack(signatures)
-            bits = np.packbits((stacked[:, :SKETCH_BITS] & 1).astype(np.uint8), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                _lists(_band_keys(stacked)), _lists(bits),
-            ], ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+            texts = text_bytes(part.column(1))
+            for a, b in slices(texts, 2 << 20):
+                yield part.column(0).slice(a, b - a), texts[a:b]
+
+
+def _bits(signatures: np.ndarray) -> np.ndarray:
+    """The lowest bit of each coordinate, 64 to a number."""
+    return np.packbits((signatures & 1).astype(np.uint8), axis=1).view(np.int64)
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, texts in _parts(batches):
+        sizes, keys, signatures = [], [], []
+        for text in texts:
+            found = shingles(text)
+            sizes.append(len(found))
+            keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+            signatures.append(signature(found))
+        stacked = np.stack(signatures)
+        yield pa.RecordBatch.from_arrays([
+            ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), _lists(_band_keys(stacked)), _lists(_bits(stacked[:, :SKETCH_BITS])),
+        ], ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+
+
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, texts in _parts(batches):
+        signatures = np.stack([signature(shingles(text), LONG_SKETCH_BITS) for text in texts])
+        yield pa.RecordBatch.from_arrays([ids, _lists(_bits(signatures))], ["doc_id", "long_sketch"])
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -132,14 +157,16 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            found = [shingles(t) for t in text_bytes(part.column(1))]
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            values = np.fromiter(chain(*found), np.uint64, int(ends[-1])) if len(found) < 2 else np.concatenate(found)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))], ["doc_id", "shingles"])
+    for ids, texts in _parts(batches):
+        found = [shingles(text) for text in texts]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([ids, sets], ["doc_id", "shingles"])
+
+
+def _differing(bits: int, sketch: str) -> F.Column:
+    """How many bits of the sketches of ``a`` and ``b`` differ."""
+    return sum((F.bit_count(F.col(f"a_{sketch}")[i].bitwiseXOR(F.col(f"b_{sketch}")[i])) for i in range(bits // 64)), F.lit(0))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
@@ -197,11 +224,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     split = grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
     grouped.join(split, "band", "left_semi").write.parquet(f"{work}/apart")
     apart = spark.read.parquet(f"{work}/apart")
+    sketched = docs.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    sketched.mapInArrow(_long_sketches, "doc_id long, long_sketch array<long>").write.parquet(f"{work}/sketches")
+    apart = apart.join(spark.read.parquet(f"{work}/sketches"), "doc_id")
     a, b = (apart.select(*(F.col(c).alias(f"{side}_{c}") for c in apart.columns)) for side in "ab")
     small, large = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
-    differing = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     across = a.join(b, (F.col("a_band") == F.col("b_band")) & (F.col("a_part") < F.col("b_part"))
-                    & (100 * small >= SIMILARITY_PERCENT * large) & (differing <= SKETCH_DIFFERENCE))
+                    & (100 * small >= SIMILARITY_PERCENT * large) & (_differing(SKETCH_BITS, "sketch") <= SKETCH_DIFFERENCE)
+                    & (_differing(LONG_SKETCH_BITS, "long_sketch") <= LONG_SKETCH_DIFFERENCE))
     across = across.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
     links = _confirmed(across, docs, f"{work}/across").unionByName(spark.read.parquet(f"{work}/stars/links"))
     near = connect(links, f"{work}/groups").withColumnRenamed("doc_id", "first_id")
