@@ -17,14 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.llm.words import text_bytes
+from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
 
 # Edits allowed per hundred characters of an item.
 ERROR_PERCENT = 6
 
-# Shorter items resemble phrases that clean text holds by chance; they count only if unchanged and in whole words.
-LEAST_CHARS = 50
-
 # Characters of all items together that are sent to every task; a larger set is searched in parts.
 PART_CHARS = 4_000_000
 
@@ -65,9 +63,8 @@ def whole_words(text: str, start: int, end: int) -> bool:
 class ItemSearch:
     """An automaton over the pieces of all items."""
 
-    def __init__(self, items: list[tuple[int, str]], error_percent: int = ERROR_PERCENT, least_chars: int = LEAST_CHARS):
-        self.least_chars = least_chars
-        self.items = [(key, text, len(text) * error_percent // 100 if len(text) >= least_chars else 0) for key, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_percent: int = ERROR_PERCENT):
+        self.items = [(key, text, len(text) * error_percent // 100) for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -85,7 +82,8 @@ class ItemSearch:
         for end, places in self.automaton.iter(text):
             for n, offset in places:
                 key, item, budget = self.items[n]
-                if len(item) < self.least_chars:
+                if not budget:
+                    # So short an item resembles parts of longer words, so it counts in whole words only.
                     if whole_words(text, end + 1 - offset, end + 1):
                         found[key] = 0
                     continue
@@ -102,13 +100,12 @@ class ItemSearch:
         return found
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT, least_chars: int = LEAST_CHARS) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT) -> DataFrame:
     """Benchmark items that occur in documents: doc_id, item_id and the least distance in edits.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. An item counts once per document. Items shorter than
-    ``least_chars`` after normalising are found without edits and in whole words
-    only; empty and NULL ones match nothing. Items the tasks in parts of bounded size, and every part sees all documents.
+    ``text``. An item counts once per document. Items too
+    short for an edit are found unchanged and in whole words only; empty and NULL ones match nothing. Items the tasks in parts of bounded size, and every part sees all documents.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -117,7 +114,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
         items = spark.sparkContext.broadcast(part)
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            searcher = ItemSearch(items.value, error_percent, least_chars)
+            searcher = ItemSearch(items.value, error_percent)
             for batch in batches:
                 hits = []
                 for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
@@ -153,5 +150,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaking = find_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti")
+    leaking = find_items(docs.where(F.col("doc_id").isNotNull()), benchmark).select("doc_id").distinct()
+    clean = docs.where(F.col("doc_id").isNotNull()).join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    unnamed = docs.where(F.col("doc_id").isNull())
+    if unnamed.isEmpty():
+        return clean
+    # Rows without an id are searched under numbers, stored so that they stay the same.
+    work = new_work_folder(docs.sparkSession, "unnamed")
+    unnamed.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_id")).write.parquet(work)
+    numbered = docs.sparkSession.read.parquet(work)
+    leaking = find_items(numbered.select("doc_id", "row.text"), benchmark).select("doc_id").distinct()
+    return clean.unionByName(numbered.join(leaking, "doc_id", "left_anti").select("row.*"))

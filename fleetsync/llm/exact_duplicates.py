@@ -33,31 +33,30 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work = new_work_folder(spark, "exact-duplicates")
     text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), SPACES, " ").cast("binary")
-    left = docs.select(F.col("doc_id").cast("long"), text.alias("rest"), F.lit(None).cast("long").alias("part"))
+    left = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), text.alias("rest"), F.lit(0).cast("long").alias("part"))
     left = left.withColumn("text_sha256", F.sha2("rest", 256))
     size, found, step = FIRST_BYTES, [], 0
     while True:
-        split = left.select("doc_id", "part", "text_sha256", F.substring("rest", 1, size).alias("digit"),
+        split = left.select("doc_id", "row", "part", "text_sha256", F.substring("rest", 1, size).alias("digit"),
                             F.expr(f"substring(rest, {size + 1})").alias("rest"))
-        # A group is named by its smallest id; groups without any id share the name NULL, which is one group per text before.
-        groups = split.groupBy("part", "digit").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
-        groups = groups.select(F.col("part").alias("of"), F.col("digit").alias("by"), "first_id", "group_size")
-        joined = split.join(groups, split["part"].eqNullSafe(groups["of"]) & (split["digit"] == groups["by"]))
+        # A group is named by its smallest row number, as ids may be missing or repeat.
+        groups = split.groupBy("part", "digit").agg(F.min("row").alias("name"), F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        joined = split.join(groups, ["part", "digit"])
         done = (F.col("group_size") == 1) | (F.octet_length("digit") < size)
-        after = joined.select("doc_id", F.col("first_id").alias("part"), "group_size", "text_sha256", done.alias("done"),
+        after = joined.select("doc_id", "row", F.col("name").alias("part"), "keep_id", "group_size", "text_sha256", done.alias("done"),
                               F.when(~done, F.col("rest")).alias("rest"))
         after.write.partitionBy("done").parquet(f"{work}/{step}")
         after = spark.read.schema(after.schema).parquet(f"{work}/{step}")
         found.append(after.where("done"))
-        left = after.where("not done").select("doc_id", "rest", "part", "text_sha256")
+        left = after.where("not done").select("doc_id", "row", "rest", "part", "text_sha256")
         if left.isEmpty():
             break
         size, step = size * GROWTH, step + 1
     rows = found[0]
     for more in found[1:]:
         rows = rows.union(more)
-    kept = F.col("doc_id").eqNullSafe(F.col("part"))
-    return rows.select("doc_id", F.col("part").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,12 +103,13 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], tokens: Column, weig
     A leaf's last epoch ends where its budget does; the document there counts if
     at least half of it fits, so leaves meet their budgets on average. NULL and empty branch names are one branch. Documents without
     tokens use no budget and come along with the epochs they fall into. Rows
-    that repeat an id count each.
+    that repeat an id count each; those without one have a place of their own.
     """
     spark = docs.sparkSession
     names = list(levels)
     row = F.struct(*(docs[c] for c in docs.columns if c not in ("epoch", "n_tokens")))
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
+    number = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), number), 1)
     rows = docs.select(row.alias("row"), tokens.alias("n_tokens"), place.alias("place"), F.col("doc_id").alias("key"),
                        *(F.coalesce(column.cast("string"), F.lit("")).alias(name) for name, column in levels.items()))
     work = new_work_folder(spark, "mixing")

@@ -20,8 +20,9 @@ from fleetsync.sources.tables import read_table
 
 WIDTH, STEP, DIMS, FILTERS = 12, 4, 4, 24
 
-# How far back a four-byte sequence counts as seen shortly before.
+# How far back a four-byte sequence counts as seen shortly before, and how many bytes before a place decide that.
 REPEAT_REACH = 32
+LEAD = REPEAT_REACH + 4
 
 # Bytes of text whose windows are in memory at once.
 CHUNK = 1 << 18
@@ -52,13 +53,16 @@ class ByteNetwork:
         """Overlapping chunks of all texts: windows of symbols, the first window of each chunk, its text.
 
         A chunk starts ``WIDTH - STEP`` bytes before the last one ends, so no window is missed.
+        Before it stand the bytes that lead up to it, or at a text's beginning bytes that no
+        text has, so symbols depend neither on the cuts nor on the texts beside it.
         """
         parts, firsts, owners, size = [], [], [], 0
         for i, text in enumerate(texts):
             for a in range(0, max(1, len(text) - WIDTH + STEP), CHUNK):
                 part = text[a:a + CHUNK + WIDTH - STEP]
                 count = max(1, -(-(len(part) - WIDTH) // STEP) + 1)
-                parts.append(part.ljust((count - 1) * STEP + WIDTH, b"\0"))
+                lead = text[max(0, a - LEAD):a] or b"\xff" * LEAD
+                parts.append(lead + part.ljust((count - 1) * STEP + WIDTH, b"\0"))
                 firsts.append(count)
                 owners.append(i)
                 size += len(part)
@@ -74,7 +78,7 @@ class ByteNetwork:
         counts = np.array(counts)
         firsts = np.cumsum(counts) - counts
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        places = np.repeat(np.cumsum(lengths) - lengths - firsts * STEP, counts) + np.arange(counts.sum()) * STEP
+        places = np.repeat(np.cumsum(lengths) - lengths + LEAD - firsts * STEP, counts) + np.arange(counts.sum()) * STEP
         return np.lib.stride_tricks.sliding_window_view(flat, WIDTH)[places], firsts, np.array(owners)
 
     def _pool(self, texts: list[bytes], where: bool = False) -> tuple[np.ndarray, np.ndarray | None]:

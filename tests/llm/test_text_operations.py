@@ -317,10 +317,40 @@ def test_quality_scores_odd_texts_and_single_classes(docs, spark, empty):
     assert quality.keep_good(docs, network).count() == docs.count()
     assert quality.keep_good(empty, network).columns == empty.columns
     assert 0 <= quality.ByteNetwork().score([b""])[0] <= 1
-    long = random.Random(1).randbytes(quality.CHUNK * 2 + 5)
-    one, _ = quality.ByteNetwork()._pool([long])
-    parts, _ = quality.ByteNetwork()._pool([long[a:a + quality.CHUNK + 100 * quality.STEP] for a in range(0, len(long), quality.CHUNK)])
-    assert np.allclose(one[0], parts.max(0), atol=0.2)
+
+
+def test_quality_of_a_text_depends_on_nothing_beside_it(texts, monkeypatch):
+    rng = random.Random(1)
+    plain = [(t or "").encode() for t in texts.values()] + [(sentence(rng, 200) * 30).encode(), b"abcdabcd", b"abcdabcd", b"cdab", b"\0" * 40]
+    network = quality.ByteNetwork()
+    alone = np.concatenate([network.score([t]) for t in plain])
+    assert np.allclose(network.score(plain), alone, atol=1e-5)
+    assert np.allclose(network.score(plain[::-1])[::-1], alone, atol=1e-5)
+    monkeypatch.setattr(quality, "CHUNK", 1000)
+    assert np.allclose(network.score(plain), alone, atol=1e-5)
+
+
+def test_rows_without_an_id_or_with_repeated_ids(spark):
+    """Four rows of two texts that differ late, all with the same id or none, and a hidden benchmark item."""
+    item = "which river crosses the old town before it meets the northern sea in autumn"
+    long = "x " * 300
+    for doc_id in (None, 7):
+        rows = [(doc_id, long + end) for end in ("a", "a", "b", "b")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = exact_duplicates.exact_duplicates(docs).collect()
+        assert [(r["keep_id"], r["group_size"], r["kept"]) for r in found] == [(doc_id, 2, True)] * 4
+    rows = [(None, f"word {i} of some text", "en", "s") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert 400 < mixing.mix_documents(docs, share=0.5, epochs=1).count() < 600
+    docs = spark.createDataFrame([(None, "Intro. " + item + " ok"), (None, "clean"), (3, item), (4, "fine"), (5, "fine")], "doc_id long, text string")
+    kept = benchmark_leaks.drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r["text"] for r in kept.collect()) == ["clean", "fine", "fine"]
+
+
+def test_short_items_may_have_edits_too():
+    search = benchmark_leaks.ItemSearch([(1, "why does the moon shine"), (2, "sea salt")])
+    assert search.find("they ask why does the mon shine at night") == {1: 1}
+    assert search.find("a sea salt mill") == {2: 0} and search.find("chelsea salts") == {}
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies.</div>
