@@ -20,6 +20,9 @@ from fleetsync.sources.tables import read_table
 # Part of the remaining words that the mix may use; each document is used once at most.
 MIX_SHARE = 0.8
 
+# Bytes a task gathers of each Parquet file before it writes them out.
+WRITE_BLOCK = 16 << 20
+
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, accepts."""
@@ -61,6 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{work}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        stage(spark, docs, sf_dir).write.option("parquet.block.size", WRITE_BLOCK).parquet(path)
         docs = spark.read.parquet(path)
     return docs
