@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.llm.groups import connect
-from fleetsync.llm.words import REMEMBERED_WORDS, slices, text_bytes
+from fleetsync.llm.words import REMEMBERED_WORDS, bound_batches, slices, text_bytes
 from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
 
@@ -198,6 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     work = new_work_folder(spark, "near-duplicates")
+    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs.mapInArrow(_features, FEATURES).write.parquet(f"{work}/features")
     features = spark.read.parquet(f"{work}/features")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.words import encoder, text_bytes, tokenizer_path
+from fleetsync.llm.words import bound_batches, encoder, text_bytes, tokenizer_path
 from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
 
@@ -118,6 +118,7 @@ def pack_documents(docs: DataFrame, folder: str, tokenizer: str, length: int = L
     (little-endian unsigned 32-bit numbers).
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows.mapInArrow(lambda batches: _encode(batches, tokenizer, end_id), ENCODED).write.parquet(f"{folder}/encoded")
     encoded = spark.read.schema(ENCODED).parquet(f"{folder}/encoded")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.words import slices, text_bytes
+from fleetsync.llm.words import bound_batches, slices, text_bytes
 from fleetsync.sources.tables import read_table
 
 WIDTH, STEP, DIMS, FILTERS = 12, 4, 4, 24
@@ -188,6 +188,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAI
 
 def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") -> Column:
     """A column of scores for the whole texts of ``docs``; a NULL text scores as an empty one."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.words import encoder, text_bytes, tokenizer_path
+from fleetsync.llm.words import bound_batches, encoder, text_bytes, tokenizer_path
 from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
 
@@ -180,6 +180,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     (shard, path, n_docs, n_ids) is stored in it as Parquet.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     shards = ordered.mapInArrow(lambda batches: _write_shard(batches, f"{folder}/shards", tokenizer, end_id), MANIFEST)

@@ -11,6 +11,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import SparkSession
 
 # White space of a text: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -18,6 +19,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 # Texts are handled in slices of about this many bytes, so memory does not grow with a batch.
 SLICE_BYTES = 8 << 20
 
+# Bytes of texts in one batch between Spark and a Python worker.
+BATCH_BYTES = 4 << 20
+
 # Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 
@@ -40,6 +44,14 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on the session hands texts to Python in batches of a few megabytes, however long they are.
+
+    Python workers keep the memory that their largest batch took.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of a text column; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
