@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.functions.parse import DAY_FIRST
+from fleetsync.functions.text import is_blank
 from fleetsync.operators import maintenance, outages, reports, snapshots, staging
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.sync import DELETE, INSERT, KEEP, UPDATE, plan_sync
@@ -31,6 +32,7 @@ from fleetsync.plans.upkeep import import_with_upkeep, month_starts
 from fleetsync.schema import FILE_FIELDS, TABLE_COLUMNS
 from fleetsync.session import broadcast_if_small, new_work_folder
 from fleetsync.sources import tables
+from fleetsync.sources.lookup import LookupTable
 from fleetsync.sources.store import StoredTable
 
 # The monthly upkeep's run time and retention.
@@ -150,6 +152,24 @@ def serial_history(spark: SparkSession, folder: str, serial: str | None = None)
     return reports.serial_history(history, serial)
 
 
+def history_lookups(spark: SparkSession, folder: str, days: int = ALERT_DAYS) -> DataFrame:
+    """One lookup of each kind in a copy of the history laid out for them: a serial, a customer, days offline.
+
+    Asked for are the serial of the oldest row and the customer of the oldest row that names one.
+    """
+    history = tables.printer_history(spark, folder)
+    table = LookupTable(spark, new_work_folder(spark, "lookups")).create(history)
+    named = F.when(~is_blank("entity"), F.struct("id", "entity"))
+    serial, customer = history.agg(F.min(F.struct("id", "serial_number"))["serial_number"], F.min(named)["entity"]).first()
+    found = {
+        "serial": table.find("serial_number", serial),
+        "entity": table.find("entity", customer),
+        "offline": table.offline_above(days),
+    }
+    serials, customers, offline = (rows.select(F.lit(kind).alias("lookup"), "*") for kind, rows in found.items())
+    return serials.union(customers).union(offline)
+
+
 def import_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.import_audit(tables.printer_history(spark, folder))
 
