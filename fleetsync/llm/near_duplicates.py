@@ -40,8 +40,8 @@ BANDS, ROWS = 40, 5
 # the 128 bits on average, and in more than 42 of them with a chance under one in a hundred million.
 SKETCH_BITS, SKETCH_DIFFERENCE = 128, 42
 
-# The longer sketch: such pairs differ in 128 of its bits on average, and in more than 178 with a chance under one in a million.
-LONG_SKETCH_BITS, LONG_SKETCH_DIFFERENCE = 1024, 178
+# The longer sketch: such pairs differ in 256 of its bits on average, and in more than 331 with a chance under one in a million.
+LONG_SKETCH_BITS, LONG_SKETCH_DIFFERENCE = 2048, 331
 
 FEATURES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
@@ -227,12 +227,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = spark.read.parquet(f"{work}/apart")
     sketched = docs.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
     sketched.mapInArrow(_long_sketches, "doc_id long, long_sketch array<long>").write.parquet(f"{work}/sketches")
-    apart = apart.join(spark.read.parquet(f"{work}/sketches"), "doc_id")
+    apart = apart.join(spark.read.parquet(f"{work}/sketches").join(features.select("doc_id", "bands"), "doc_id"), "doc_id")
     a, b = (apart.select(*(F.col(c).alias(f"{side}_{c}") for c in apart.columns)) for side in "ab")
     small, large = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
     across = a.join(b, (F.col("a_band") == F.col("b_band")) & (F.col("a_part") < F.col("b_part"))
                     & (100 * small >= SIMILARITY_PERCENT * large) & (_differing(SKETCH_BITS, "sketch") <= SKETCH_DIFFERENCE)
-                    & (_differing(LONG_SKETCH_BITS, "long_sketch") <= LONG_SKETCH_DIFFERENCE))
+                    & (_differing(LONG_SKETCH_BITS, "long_sketch") <= LONG_SKETCH_DIFFERENCE)
+                    # Pairs that meet in several bands count in the first of them.
+                    & (F.array_intersect("a_bands", "b_bands")[0] == F.col("a_band")))
     across = across.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
     links = _confirmed(across, docs, f"{work}/across").unionByName(spark.read.parquet(f"{work}/stars/links"))
     near = connect(links, f"{work}/groups").withColumnRenamed("doc_id", "first_id")
