@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.functions.time import to_megabytes
-from fleetsync.schema import LOG_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA
+from fleetsync.schema import LOG_SCHEMA, RAW_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA
 
 REPLACE = "replace"
 APPEND = "append"
@@ -221,13 +221,13 @@ class StoredTable:
         rows.coalesce(1).write.mode("append").parquet(self.log_dir)
         self.records().extend(dict(zip(LOG_SCHEMA.names, c.as_row())) for c in commits)
 
-    def quarantined(self) -> DataFrame | None:
-        """Rejected lines of all committed imports, with their reason; None before the first one.
+    def quarantined(self) -> DataFrame:
+        """Rejected lines of all committed imports, with their reason.
 
         Only folders that a commit names count, so an attempt that was cut short is never read.
         """
         paths = [r["quarantine_path"] for r in self.log().where("quarantine_path is not null").select("quarantine_path").collect()]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.parquet(*paths) if paths else self.spark.createDataFrame([], RAW_SCHEMA).withColumn("reason", F.lit(""))
 
     def next_batch(self) -> int:
         head = self.head()
