@@ -53,7 +53,7 @@ def test_a_commit_over_two_months_is_one_file(spark, three_files, tmp_path):
 
 def test_only_committed_rejects_are_read(spark, three_files, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table")).create(state(spark, [state_row(1, "S0")]))
-    assert table.quarantined() is None
+    assert table.quarantined().isEmpty()
     # An attempt that stopped before its commit leaves a folder behind.
     three_files.withColumn("reason", F.lit("left over")).write.parquet(f"{table.root}/quarantine/batch-1-stopped")
     catch_up(table, three_files, DAYS, chunk_files=1)
