@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetsync.functions.time import time_cutoff, ts_literal
@@ -44,14 +44,21 @@ def _sorted_files(t: DataFrame, cluster_by: str, rows: int) -> DataFrame:
     return t.repartitionByRange(files, order).sortWithinPartitions(order)
 
 
+def _counted(t: DataFrame) -> tuple[DataFrame, Observation]:
+    """``t``, whose rows are counted while they are written."""
+    count = Observation()
+    return t.observe(count, F.count(F.lit(1)).alias("rows")), count
+
+
 def purge_expired(table: StoredTable, as_of: dt.datetime, days: int = 90) -> int:
-    """Remove rows imported strictly before ``as_of`` minus ``days``; returns how many."""
-    current = table.read()
-    before = current.count()
-    kept = _unexpired(current, as_of, days)
+    """Remove rows imported strictly before ``as_of`` minus ``days``; returns how many.
+
+    The table is read once: its rows are counted before and after the filter while the new version is written.
+    """
+    current, before = _counted(table.read())
+    kept, after = _counted(_unexpired(current, as_of, days))
     path = table.write_data(kept, table.next_batch())
-    after = table.spark.read.parquet(path).count()
-    removed = before - after
+    removed = before.get["rows"] - after.get["rows"]
     _commit_rewrite(table, path, "purge", as_of, removed, "expired rows removed: ")
     return removed
 
@@ -85,10 +92,10 @@ def monthly_upkeep(table: StoredTable, as_of: dt.datetime, days: int = 90) -> Up
     """Purge expired rows and compact by serial in one write; report size and duplicates."""
     current = table.read()
     before = current.count()
-    kept = _unexpired(current, as_of, days)
-    path = table.write_data(_sorted_files(kept, "serial_number", before), table.next_batch())
-    written = table.spark.read.parquet(path)
-    removed = before - written.count()
+    # Counted behind the sort: sampling the ranges reads the rows in front of it once more.
+    kept, after = _counted(_sorted_files(_unexpired(current, as_of, days), "serial_number", before))
+    path = table.write_data(kept, table.next_batch())
+    removed = before - after.get["rows"]
     _commit_rewrite(table, path, "upkeep", as_of, removed, "expired rows removed: ")
     return UpkeepReport(removed, table.size(), find_duplicates(table.read()))
 

@@ -145,6 +145,14 @@ def plan_sync(
     return SyncPlan(stored, inserts, keyed, as_of, source_file)
 
 
+def no_change(state: DataFrame) -> SyncPlan:
+    """The plan of a run that finds no file: every stored row stays as it is."""
+    stored = state.select(F.lit(KEEP).alias("action"), F.lit(None).cast("long").alias("_matches"), *TABLE_COLUMNS)
+    none = state.limit(0)
+    inserts = none.select(*FILE_FIELDS, "imported_at", "source_file")
+    return SyncPlan(stored, inserts, none.select(*FILE_FIELDS), dt.datetime(1970, 1, 1), "")
+
+
 def new_history_pairs(history: DataFrame, keyed: DataFrame, as_of: dt.datetime, source_file: str) -> DataFrame:
     """Lines whose (serial, check-in) pair the history lacks, one line per new pair.
 

@@ -23,7 +23,7 @@ from fleetsync.functions.parse import DAY_FIRST
 from fleetsync.functions.text import is_blank
 from fleetsync.operators import maintenance, outages, reports, snapshots, staging
 from fleetsync.operators.ids import assign_ids
-from fleetsync.operators.sync import DELETE, INSERT, KEEP, UPDATE, plan_sync
+from fleetsync.operators.sync import DELETE, INSERT, KEEP, UPDATE, no_change, plan_sync
 from fleetsync.plans.catchup import catch_up
 from fleetsync.plans.imports import HISTORY, ImportPolicy, files_in_order
 from fleetsync.plans.replay import replay_sync
@@ -239,12 +239,14 @@ def approx_distinct_serials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_step(spark: SparkSession, folder: str):
-    """The state table, the first file's keyed lines and the sync plan for them."""
+    """The state table and the sync plan for the first file's keyed lines; without a file nothing changes."""
     files = files_in_order(tables.snapshot_files(spark, folder))
+    state = tables.printer_state(spark, folder)
+    if not files:
+        return state, no_change(state)
     name, landed = files[0]
     raw = tables.snapshot_rows(spark, folder).where(F.col("source_file") == F.lit(name))
     keyed = staging.keyed_lines(raw)
-    state = tables.printer_state(spark, folder)
     empty = keyed.limit(1).count() == 0
     plan = plan_sync(state, keyed, landed, name, snapshot_empty=empty)
     return state, plan
@@ -296,9 +298,9 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def touched_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the table after the first step stamped within a minute of its run time."""
+    """Rows of the table after the first step stamped within a minute of its run time; none without a file."""
     files = files_in_order(tables.snapshot_files(spark, folder))
-    _, landed = files[0]
+    landed = files[0][1] if files else dt.datetime.max
     table = sync_snapshot(spark, folder)
     cutoff = F.lit((landed - dt.timedelta(minutes=1)).isoformat(sep=" ")).cast("timestamp_ntz")
     return table.agg(F.count_if(F.col("imported_at") >= cutoff).alias("RegistrosNovosInseridos"))
@@ -329,8 +331,7 @@ def append_history(spark: SparkSession, folder: str) -> DataFrame:
     files = files_in_order(tables.snapshot_files(spark, folder))
     table = _stored_history(spark, folder, "history-step")
     before = table.last_id()
-    lines = tables.snapshot_rows(spark, folder).where(F.col("source_file") == files[0][0])
-    catch_up(table, lines, files[:1], ImportPolicy(mode=HISTORY))
+    catch_up(table, tables.snapshot_rows(spark, folder), files[:1], ImportPolicy(mode=HISTORY))
     return table.read().where(F.col("id") > before)
 
 

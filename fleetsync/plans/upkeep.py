@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.functions.time import to_megabytes, ts_literal
@@ -74,8 +74,11 @@ def import_with_upkeep(
     imported more than ``days`` before and leaves a version of the table sorted
     by serial. Files that landed at or after the last run are left for a later
     call. The runs' reports and the pairs that each of them found more than once
-    are stored beside the table. All commits become visible together.
+    are stored beside the table. All commits become visible together. Without
+    runs nothing is done.
     """
+    if not runs:
+        return _report_rows(table.spark, [])
     spark, work = table.spark, new_work_folder(table.spark, "upkeep")
     done = table.committed_files()
     files = [(name, landed) for name, landed in files if landed < runs[-1] and name not in done]
@@ -162,9 +165,12 @@ def _report(
         used = sizes.get(f"{folder}/_r={k}", 0)
         total += used
         rows.append((run, purged.get(k, 0), remaining.get(k, 0), repeated.get(k, 0), total, used))
-    report = spark.createDataFrame(rows, REPORT).select(
+    _report_rows(spark, rows).coalesce(1).write.parquet(f"{target}/runs")
+    return spark.read.parquet(f"{target}/runs")
+
+
+def _report_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, REPORT).select(
         "as_of", "removed", "remaining", "duplicate_pairs",
         to_megabytes(F.col("_total")).alias("TamanhoTotalMB"), to_megabytes(F.col("_used")).alias("TamanhoUsadoMB"),
     )
-    report.coalesce(1).write.parquet(f"{target}/runs")
-    return spark.read.parquet(f"{target}/runs")

@@ -41,6 +41,16 @@ CSV_OPTIONS = {
 }
 
 
+WRITE_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def _bind(df: DataFrame) -> DataFrame:
     """Name each row by its file and turn the reader's corrupt-record column into a flag."""
     return df.select(
@@ -81,19 +91,13 @@ def read_snapshot_stream(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as UTF-8 CSV with one header line; quotes where needed, NULL as empty."""
-    (
-        df.write.option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", "false")
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    """Write ``df`` as UTF-8 CSV with one header line; quotes where needed, NULL as empty.
+
+    The header is the first part on its own, so the parts joined in order of their names are one CSV file.
+    """
+    names = F.struct(*[F.lit(c).alias(c) for c in df.columns])
+    header = df.sparkSession.range(0, 1, 1, 1).select(F.to_csv(names, WRITE_OPTIONS).alias("value"))
+    header.union(df.select(F.to_csv(F.struct(*df.columns), WRITE_OPTIONS))).write.text(path)
 
 
 def snapshot_header() -> str:

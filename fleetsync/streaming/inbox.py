@@ -75,7 +75,7 @@ def alert_stream(
 ) -> StreamingQuery:
     """Append each landed file's alert rows (offline strictly longer than ``days``) to ``sink``."""
     raw = read_snapshot_stream(spark, inbox, files_per_batch)
-    return _start(daily_offline_alerts(keyed_lines(raw), days), sink, checkpoint, once)
+    return _start(alert_rows(raw, days), sink, checkpoint, once)
 
 
 def quarantine_stream(
@@ -88,8 +88,17 @@ def quarantine_stream(
 ) -> StreamingQuery:
     """Append each landed file's invalid lines, with the reason, to the quarantine ``sink``."""
     raw = read_snapshot_stream(spark, inbox, files_per_batch)
-    rejected = rejected_lines(raw).select("source_file", *FILE_FIELDS, "reason")
-    return _start(rejected, sink, checkpoint, once)
+    return _start(quarantine_rows(raw), sink, checkpoint, once)
+
+
+def alert_rows(raw: DataFrame, days: int = 7) -> DataFrame:
+    """The rows an alert stream appends for raw lines."""
+    return daily_offline_alerts(keyed_lines(raw), days)
+
+
+def quarantine_rows(raw: DataFrame) -> DataFrame:
+    """The rows a quarantine stream appends for raw lines."""
+    return rejected_lines(raw).select("source_file", *FILE_FIELDS, "reason")
 
 
 def file_arrivals(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsync.operators import maintenance, reports, snapshots
 from fleetsync.operators.ids import assign_ids
+from fleetsync.plans import jobs
 from fleetsync.plans.catchup import replay_history
 from fleetsync.session import new_work_folder
 from fleetsync.sources.csv import read_snapshot
@@ -122,7 +123,40 @@ def test_purge_and_compaction_keep_rows_and_switch_versions(spark):
     assert size["TotalLinhas"] == len(before) - removed
 
 
-def test_publish_writes_parquet_csv_and_view(spark):
+def test_upkeep_counts_what_it_removes(spark):
+    old, new = dt.datetime(2025, 9, 1), dt.datetime(2025, 10, 3)
+    rows = [state_row(1, "SN-2", imported_at=old), state_row(2, None, imported_at=new), state_row(3, "SN-1", imported_at=new)]
+    for given, removed in ((rows, 1), (rows[:1], 1), (rows[1:], 0), ([], 0)):
+        table = StoredTable(spark, new_work_folder(spark, "counted")).create(state(spark, given))
+        report = maintenance.monthly_upkeep(table, dt.datetime(2026, 1, 1), 90)
+        assert (report.removed, table.read().count()) == (removed, len(given) - removed)
+        table = StoredTable(spark, new_work_folder(spark, "counted")).create(state(spark, given))
+        assert maintenance.purge_expired(table, dt.datetime(2026, 1, 1), 90) == removed
+        assert table.head()["deleted"] == removed
+
+
+def test_jobs_without_a_delivered_file(spark, sf001):
+    folder = new_work_folder(spark, "no-files")
+    for name in ("snapshot_files", "snapshot_rows", "printer_state", "printer_history"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name.startswith("snapshot") else table).write.parquet(f"{folder}/{name}.parquet")
+    size = spark.read.parquet(f"{folder}/printer_state.parquet").count()
+    for job in (jobs.delete_absent, jobs.update_matched, jobs.insert_unmatched, jobs.append_history, jobs.import_quarantine,
+                jobs.sync_change_log, jobs.append_snapshots_history, jobs.maintenance_log, jobs.entity_trend):
+        assert job(spark, folder).count() == 0, job.__name__
+    for job in (jobs.sync_snapshot, jobs.sync_snapshots, jobs.sync_changes):
+        assert job(spark, folder).count() == size, job.__name__
+    assert tuple(jobs.change_counts(spark, folder).first()) == (0, 0, 0)
+    assert jobs.touched_count(spark, folder).first()[0] == 0
+
+
+def test_change_counts_and_touched_rows_fit_the_run_table(spark, sf001):
+    first = jobs.import_run_log(spark, sf001).orderBy("run_at", "source_file").first()
+    assert tuple(jobs.change_counts(spark, sf001).first()) == (first["deleted"], first["inserted"], first["updated"])
+    assert jobs.touched_count(spark, sf001).first()[0] == first["touched"]
+
+
+def test_publish_writes_parquet_csv_and_view(spark, tmp_path):
     t = state(spark, [state_row(1, "SN-1", entity='Rede "Sul", Filial'), state_row(2, "SN-2", offline=None)])
     target = new_work_folder(spark, "publish")
     out = maintenance.publish(reports.bi_feed(t), target, "painel_teste")
@@ -135,9 +169,11 @@ def test_publish_writes_parquet_csv_and_view(spark):
     counts = []
     for e in exports:
         parquet_back = spark.read.parquet(f"{path}/{e}/parquet")
-        csv_back = spark.read.schema(out.schema).option("header", True).option("escape", '"').csv(
-            f"{path}/{e}/csv"
-        )
+        parts = sorted(name for name in os.listdir(f"{path}/{e}/csv") if name.startswith("part-"))
+        joined = tmp_path / f"{e}.csv"
+        joined.write_bytes(b"".join(open(f"{path}/{e}/csv/{name}", "rb").read() for name in parts))
+        assert joined.read_text("utf-8").count(",".join(out.columns)) == 1
+        csv_back = spark.read.schema(out.schema).option("header", True).option("escape", '"').csv(str(joined))
         assert sorted(map(tuple, csv_back.collect()), key=str) == sorted(map(tuple, parquet_back.collect()), key=str)
         counts.append(parquet_back.count())
     assert sorted(counts) == [1, 2]
