@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsync.llm.groups import stored_ids
 from fleetsync.llm.words import text_bytes
 from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
@@ -104,8 +105,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
     """Benchmark items that occur in documents: doc_id, item_id and the least distance in edits.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. An item counts once per document. Items too
-    short for an edit are found unchanged and in whole words only; empty and NULL ones match nothing. Items the tasks in parts of bounded size, and every part sees all documents.
+    ``text``. An item counts once per document. Items too short for an edit are
+    found unchanged and in whole words only; empty and NULL ones match nothing.
+    Items go to the tasks in parts of bounded size, and every part sees all documents.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -150,14 +152,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaking = find_items(docs.where(F.col("doc_id").isNotNull()), benchmark).select("doc_id").distinct()
+    spark = docs.sparkSession
+    leaking = stored_ids(find_items(docs.where(F.col("doc_id").isNotNull()), benchmark), new_work_folder(spark, "leaking"))
     clean = docs.where(F.col("doc_id").isNotNull()).join(leaking, "doc_id", "left_anti").select(*docs.columns)
     unnamed = docs.where(F.col("doc_id").isNull())
     if unnamed.isEmpty():
         return clean
     # Rows without an id are searched under numbers, stored so that they stay the same.
-    work = new_work_folder(docs.sparkSession, "unnamed")
+    work = new_work_folder(spark, "unnamed")
     unnamed.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_id")).write.parquet(work)
-    numbered = docs.sparkSession.read.parquet(work)
+    numbered = spark.read.parquet(work)
     leaking = find_items(numbered.select("doc_id", "row.text"), benchmark).select("doc_id").distinct()
     return clean.unionByName(numbered.join(leaking, "doc_id", "left_anti").select("row.*"))

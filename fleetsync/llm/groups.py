@@ -1,10 +1,15 @@
-"""Connected groups of linked ids, in a few rounds of joins."""
+"""Connected groups of linked ids, in a few rounds of joins, and choosing documents by their ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsync.session import broadcast_if_small
+
+# Most ids that are sent to every task, some 30 MB; beyond them documents are shuffled to their ids.
+IDS_SENT = 1_000_000
+
 
 def connect(links: DataFrame, folder: str) -> DataFrame:
     """The group of every linked id: doc_id and component_id, the smallest id reachable.
@@ -38,3 +43,12 @@ def connect(links: DataFrame, folder: str) -> DataFrame:
             break
     roots = links.select(F.col("v").alias("doc_id"), F.col("v").alias("component_id")).distinct()
     return links.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id")).union(roots)
+
+
+def stored_ids(ids: DataFrame, folder: str) -> DataFrame:
+    """The distinct ``doc_id`` of ``ids``, stored in ``folder``, to choose documents by in a join.
+
+    They are counted first. Up to ``IDS_SENT`` go to every task, so that whole texts need not be shuffled.
+    """
+    ids.select("doc_id").distinct().write.parquet(folder)
+    return broadcast_if_small(ids.sparkSession.read.parquet(folder), IDS_SENT)

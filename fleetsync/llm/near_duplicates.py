@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.groups import connect
+from fleetsync.llm.groups import connect, stored_ids
 from fleetsync.llm.words import REMEMBERED_WORDS, bound_batches, slices, text_bytes
 from fleetsync.session import new_work_folder
 from fleetsync.sources.tables import read_table
@@ -164,6 +164,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, sets], ["doc_id", "shingles"])
 
 
+def _texts_of(docs: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``members``."""
+    return docs.join(stored_ids(members, f"{folder}/members"), "doc_id", "left_semi").select("doc_id", "text")
+
+
 def _differing(bits: int, sketch: str) -> F.Column:
     """How many bits of the sketches of ``a`` and ``b`` differ."""
     return sum((F.bit_count(F.col(f"a_{sketch}")[i].bitwiseXOR(F.col(f"b_{sketch}")[i])) for i in range(bits // 64)), F.lit(0))
@@ -174,8 +179,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     spark = pairs.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.join(members, "doc_id").select("doc_id", "text").mapInArrow(_sets, "doc_id long, shingles array<long>").write.parquet(f"{folder}/sets")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    _texts_of(docs, members, folder).mapInArrow(_sets, "doc_id long, shingles array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
@@ -213,10 +218,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Band keys under which at least two classes meet.
     alone = first.where(F.col("doc_id") == F.col("first_id")).select("doc_id")
     rows = features.where(F.col("set_key").isNotNull()).join(alone, "doc_id", "left_semi")
-    banded = rows.select("doc_id", "n_shingles", "sketch", F.explode("bands").alias("band"))
+    banded = rows.select("doc_id", F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last").select("band", "pivot")
     banded.join(met, "band").write.parquet(f"{work}/bands")
     bands = spark.read.parquet(f"{work}/bands")
+    # From here on only texts of documents that meet others are read.
+    _texts_of(docs, bands, f"{work}/met").write.parquet(f"{work}/texts")
+    docs = spark.read.parquet(f"{work}/texts")
 
     # Each document with the smallest one it meets, then whatever those links leave apart.
     stars = bands.where("pivot < doc_id").groupBy("doc_id").agg(F.min("pivot").alias("a")).select("a", F.col("doc_id").alias("b"))
@@ -225,9 +233,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     split = grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
     grouped.join(split, "band", "left_semi").write.parquet(f"{work}/apart")
     apart = spark.read.parquet(f"{work}/apart")
-    sketched = docs.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-    sketched.mapInArrow(_long_sketches, "doc_id long, long_sketch array<long>").write.parquet(f"{work}/sketches")
-    apart = apart.join(spark.read.parquet(f"{work}/sketches").join(features.select("doc_id", "bands"), "doc_id"), "doc_id")
+    _texts_of(docs, apart, f"{work}/sketched").mapInArrow(_long_sketches, "doc_id long, long_sketch array<long>").write.parquet(f"{work}/sketches")
+    apart = apart.join(spark.read.parquet(f"{work}/sketches").join(features.select("doc_id", "n_shingles", "sketch", "bands"), "doc_id"), "doc_id")
     a, b = (apart.select(*(F.col(c).alias(f"{side}_{c}") for c in apart.columns)) for side in "ab")
     small, large = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
     across = a.join(b, (F.col("a_band") == F.col("b_band")) & (F.col("a_part") < F.col("b_part"))
@@ -252,7 +259,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with all its columns. Each row without an id is a document of its own."""
     unnamed = docs.where(F.col("doc_id").isNull())
     if unnamed.isEmpty():
-        kept = near_duplicates(docs).where("kept").select("doc_id")
+        kept = stored_ids(near_duplicates(docs).where("kept"), new_work_folder(docs.sparkSession, "kept"))
         return docs.join(kept, "doc_id", "left_semi")
 
     # Rows without an id are grouped under keys that no document has. For one seed, different numbers have different hashes.
