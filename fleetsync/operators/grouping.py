@@ -71,10 +71,30 @@ def mean_one_decimal(total: Column, n: Column) -> Column:
     return F.when(n > 0, (signed / 10).cast("decimal(10,1)"))
 
 
+# Texts of these characters alone compare equal exactly if they are the same in upper case.
+_PLAIN_TEXT = r"^[ -~]*\z"
+
+
+def _plain_key(text: str) -> Column:
+    """Upper case without trailing spaces; NULL where other characters leave that to the collation."""
+    return F.when(F.col(text).rlike(_PLAIN_TEXT), F.upper(F.rtrim(F.col(text))))
+
+
 def plain_keys(serials: DataFrame) -> DataFrame:
-    """Every distinct ``serial_number`` with ``_key``, the spelling that stands for all that compare equal.
+    """Every distinct ``serial_number`` that is not plain text, with the ``_key`` of all that compare equal."""
+    same = Window.partitionBy(text_key("serial_number"))
+    plain = _plain_key("serial_number")
+    key = F.coalesce(F.max(plain).over(same), F.min("serial_number").over(same))
+    spellings = serials.distinct().withColumns({"_key": key, "_plain": plain})
+    return spellings.where(F.col("_plain").isNull()).drop("_plain")
+
 
-    Joined once, it lets later steps hash and compare plain text.
+def with_plain_key(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows with a serial and its ``_key``, so that later steps hash and compare plain text.
+
+    ``keys`` comes from :func:`plain_keys` over all serials to compare. Only the
+    rows whose serials it holds are joined to it; the others carry their key.
     """
-    same = Window.partitionBy(text_key("serial_number"))
-    return serials.distinct().withColumn("_key", F.min("serial_number").over(same))
+    keyed = df.withColumn("_key", _plain_key("serial_number"))
+    others = keyed.where(F.col("_key").isNull()).drop("_key").join(keys, "serial_number")
+    return keyed.where(F.col("_key").isNotNull()).unionByName(others)

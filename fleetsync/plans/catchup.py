@@ -196,7 +196,9 @@ def _replay_chunk(
     replay = (replay_history if history else replay_sync)(table.read(), lines, files, last_id, policy)
     runs = {r["source_file"]: r.asDict() for r in replay.runs.collect()}
     rows = sum(r["updated"] + r["inserted"] for r in runs.values())
-    folder = table.write_versions(replay.appended if history else replay.versions, batch, rows) if rows else None
+    folder = None
+    if rows:
+        folder = table.write_versions(replay.appended, batch, rows) if history else table.write_spread(replay.versions, batch)
     unkeyed = None
     if not history and replay.applied and replay.unkeyed_until > 1 and not replay.unkeyed.isEmpty():
         unkeyed = table.write_data(replay.unkeyed, batch)

@@ -39,10 +39,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetsync.functions.text import is_blank
-from fleetsync.operators.grouping import plain_keys
+from fleetsync.operators.grouping import plain_keys, with_plain_key
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.staging import clean_snapshot, drop_blank_keys, with_reason
-from fleetsync.operators.sync import DELETE, INSERT, keep_latest
+from fleetsync.operators.sync import DELETE, INSERT
 from fleetsync.plans.imports import ImportPolicy
 from fleetsync.schema import (
     FILE_FIELDS,
@@ -51,6 +51,7 @@ from fleetsync.schema import (
     TABLE_COLUMNS,
 )
 from fleetsync.session import broadcast_if_small, new_work_folder
+from fleetsync.sources.store import spread_versions
 
 RUN_COLUMNS = [
     "run_at",
@@ -100,6 +101,23 @@ def _catalogue(spark: SparkSession, files: Sequence[tuple[str, dt.datetime]]) ->
     return spark.createDataFrame([(n, t, i + 1) for i, (n, t) in enumerate(files)], schema)
 
 
+def _with_fields(rows: DataFrame, lines: DataFrame, count: int) -> DataFrame:
+    """``rows`` (``_r``, ``_line``, id and serial) with the other fields of their lines; about ``count`` in all.
+
+    Rows and lines are dealt by file, large files in several parts, so that the
+    result can be written file by file as it lies: the wide lines move once.
+    """
+    fields = [c for c in FILE_FIELDS if c != "serial_number"]
+    both = lines.select("_r", "_line", F.struct(*fields).alias("_fields")).unionByName(
+        rows.select("_r", "_line", "id", "serial_number"), allowMissingColumns=True
+    )
+    dealt = spread_versions(both, count, "_line").withColumn("_has", F.col("id").isNotNull())
+    # The line comes first, then every row that takes its fields.
+    same = Window.partitionBy("_r", "_part", "_line").orderBy("_has").rowsBetween(Window.unboundedPreceding, 0)
+    filled = dealt.withColumn("_fields", F.first("_fields", ignorenulls=True).over(same))
+    return filled.where("_has").select("_r", "id", "serial_number", "_fields.*")
+
+
 def replay_sync(
     initial: DataFrame,
     lines: DataFrame,
@@ -139,12 +157,10 @@ def replay_sync(
         clean_snapshot(tagged.where(F.col("reason").isNull()).drop("reason"), policy.date_formats)
     )
     keyed = keyed.join(cat_b.select("source_file", "_r"), "source_file")
-    if policy.on_duplicate == "latest":
-        keyed = keep_latest(keyed, by=("_r",))
     work = new_work_folder(spark, "replay")
 
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{work}/{name}")
         return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
     keyed = store(keyed.select("_r", F.monotonically_increasing_id().alias("_line"), *FILE_FIELDS), "lines")
@@ -153,11 +169,15 @@ def replay_sync(
     with_serial = stored.where(F.col("serial_number").isNotNull())
     spellings = keyed.select("serial_number").union(with_serial.select("serial_number"))
     keys = broadcast_if_small(store(plain_keys(spellings), "keys"))
-    serials = keyed.select("_r", "_line", "serial_number").join(keys, "serial_number")
-
-    # One row per (file, serial): how many lines, and one of them.
-    groups = store(serials.groupBy("_r", "_key").agg(F.count(F.lit(1)).alias("_n"), F.min("_line").alias("_line")), "groups")
-    stored_ids = with_serial.select("id", "serial_number").join(keys, "serial_number")
+    serials = with_plain_key(keyed.select("_r", "_line", "serial_number", "check_in"), keys)
+
+    # One row per (file, serial): how many lines, and one of them with its spelling where that is not the key.
+    latest = policy.on_duplicate == "latest"
+    rank = [F.col("check_in").isNotNull(), F.col("check_in")] if latest else []
+    line = F.struct(*rank, F.col("_line"), F.nullif(F.col("serial_number"), F.col("_key")).alias("_as"))
+    groups = serials.groupBy("_r", "_key").agg((F.lit(1).cast("long") if latest else F.count(F.lit(1))).alias("_n"), F.max(line).alias("_one"))
+    groups = store(groups.select("_r", "_key", "_n", "_one._line", "_one._as"), "groups")
+    stored_ids = with_plain_key(with_serial.select("id", "serial_number"), keys)
     stored_keys = stored_ids.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).select(F.lit(0).alias("_r"), "_key", "_n")
 
     # Which earlier file (0 = the initial table) holds a serial repeated in a later file.
@@ -200,7 +220,7 @@ def replay_sync(
     # Presence of each serial in applied files (index 0: the initial table).
     present = (
         groups.join(order, "_r")
-        .select("_i", "_r", "_key", "_n", "_line")
+        .select("_i", "_r", "_key", "_n", "_line", "_as")
         .unionByName(stored_keys.withColumn("_i", F.lit(0)), allowMissingColumns=True)
     )
     by_key = Window.partitionBy("_key").orderBy("_i")
@@ -215,8 +235,11 @@ def replay_sync(
     )
 
     # The rows of each island: stored ones, or the lines of the file it starts at, numbered by file.
-    starts = islands.where((F.col("_i") == F.col("_s")) & (F.col("_s") >= 1)).select("_i", "_r", "_key", "_s", "_e")
-    new_lines = serials.join(starts, ["_r", "_key"]).select("_i", "_r", "_key", "_s", "_e", "_line", "serial_number")
+    starts = islands.where((F.col("_i") == F.col("_s")) & (F.col("_s") >= 1))
+    columns = ["_i", "_r", "_key", "_s", "_e", "_line", "serial_number"]
+    single = starts.where(F.col("_n") == 1).withColumn("serial_number", F.coalesce("_as", "_key")).select(columns)
+    several = broadcast_if_small(starts.where(F.col("_n") > 1).drop("_line", "_as"))
+    new_lines = single.unionByName(serials.join(several, ["_r", "_key"]).select(columns))
     inserted = assign_ids(new_lines.withColumn("id", F.lit(0).cast("long")), last_id, group_col="_i")
     kept_from = islands.where((F.col("_i") == 0)).select("_key", "_s", "_e")
     members = stored_ids.join(kept_from, "_key").select("_key", "_s", "_e", "id", "serial_number").unionByName(
@@ -231,11 +254,7 @@ def replay_sync(
         inserted.select("_r", "_line", "id", "serial_number")
     )
     stamps = cat_b.select("_r", F.col("landed_at").alias("imported_at"), "source_file")
-    versions = (
-        rows.join(keyed.drop("serial_number"), ["_r", "_line"])
-        .join(stamps, "_r")
-        .select("_r", *TABLE_COLUMNS)
-    )
+    versions = _with_fields(rows, keyed, sum(fig(r, "keyed") for r in applied)).join(stamps, "_r").select("_r", *TABLE_COLUMNS)
     nulls = stored.where(F.col("serial_number").isNull())
     if m == 0:
         table = stored

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.functions.time import to_megabytes, ts_literal
-from fleetsync.operators.grouping import plain_keys
+from fleetsync.operators.grouping import plain_keys, with_plain_key
 from fleetsync.operators.ids import assign_ids
 from fleetsync.operators.reports import find_duplicates
 from fleetsync.operators.staging import keyed_lines, with_reason
@@ -85,7 +85,7 @@ def import_with_upkeep(
     cutoffs = [run - dt.timedelta(days=days) for run in runs]
 
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{work}/{name}")
         return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
     ranked = broadcast_if_small(ranked_files(spark, files))
@@ -103,8 +103,8 @@ def import_with_upkeep(
     with_serial = history.where(F.col("serial_number").isNotNull())
     keys = broadcast_if_small(store(plain_keys(keyed.select("serial_number").union(with_serial.select("serial_number"))), "keys"))
     held = with_serial.select("serial_number", "check_in", _how_many_by(cutoffs, F.col("imported_at")).alias("_until"))
-    held = held.join(keys, "serial_number").groupBy("_key", "check_in").agg(F.max("_until").alias("_until"))
-    reports = keyed.select("serial_number", "check_in", "_i", "_landed", "_line").join(keys, "serial_number")
+    held = with_plain_key(held, keys).groupBy("_key", "check_in").agg(F.max("_until").alias("_until"))
+    reports = with_plain_key(keyed.select("serial_number", "check_in", "_i", "_landed", "_line"), keys)
     reports = reports.groupBy("_key", "check_in", "_i", "_landed").agg(F.min("_line").alias("_line"))
     times = [_how_many_by(runs, F.col("_landed")).alias("_from"), _how_many_by(cutoffs, F.col("_landed")).alias("_until")]
     fresh = _new_reports(reports.select("_key", "check_in", F.col("_i").alias("_r"), "_line", *times), held)

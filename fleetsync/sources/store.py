@@ -44,6 +44,12 @@ FOLDER_OF_FILE = "/data/(v[^/]+(/_r=[0-9]+)?)/[^/]+$"
 ROWS_PER_FILE = 2_000_000
 
 
+def spread_versions(df: DataFrame, rows: int, by: str) -> DataFrame:
+    """Deal rows to tasks by version (``_r``) and, for about ``rows`` in all, by a ``_part`` that the number ``by`` gives."""
+    parts = max(1, rows // ROWS_PER_FILE)
+    return df.withColumn("_part", F.pmod(by, F.lit(parts))).repartition("_r", "_part")
+
+
 @dataclass
 class Commit:
     """One row of a table's log."""
@@ -196,12 +202,14 @@ class StoredTable:
     def write_versions(self, df: DataFrame, batch_id: int, rows: int, sort_by: str = "id") -> str:
         """Write the rows of many versions, told apart by ``_r``, in one job; returns the folder above theirs.
 
-        ``rows`` is about how many a version has. Large ones are spread over several files.
+        ``rows`` is about how many there are in all. Large versions are spread over several files.
         """
+        return self.write_spread(spread_versions(df, rows, "id").sortWithinPartitions("_r", sort_by), batch_id)
+
+    def write_spread(self, df: DataFrame, batch_id: int) -> str:
+        """As :meth:`write_versions`, for rows that :func:`spread_versions` has dealt already."""
         path = self.new_data_path(batch_id)
-        parts = max(1, rows // ROWS_PER_FILE)
-        spread = df.repartition("_r", F.pmod("id", F.lit(parts)))
-        spread.sortWithinPartitions("_r", sort_by).select("_r", *TABLE_COLUMNS).write.partitionBy("_r").parquet(path)
+        df.select("_r", *TABLE_COLUMNS).write.option("compression", "zstd").partitionBy("_r").parquet(path)
         return path
 
     def commit(self, commit: Commit) -> None:

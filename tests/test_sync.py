@@ -201,3 +201,20 @@ def test_replaying_a_file_changes_only_lineage(spark):
     for k in first:
         assert tuple(first[k])[:12] == tuple(second[k])[:12]
         assert second[k]["imported_at"] == T2
+
+
+@pytest.mark.parametrize("on_duplicate", ["fail", "latest"])
+def test_versions_come_dealt_by_file_so_that_lines_move_once(spark, on_duplicate):
+    raw = raw_lines(spark, [line(f"{name}.csv", f"SN-{i}") for name in "abc" for i in range(40)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        files = [("a.csv", T1), ("b.csv", T2), ("c.csv", T3)]
+        replay = replay_sync(state(spark, []), raw, files, 0, ImportPolicy(on_duplicate=on_duplicate))
+        places = replay.versions.select("_r", F.spark_partition_id().alias("place")).groupBy("_r").agg(F.count_distinct("place").alias("n"), F.count("*").alias("rows"))
+        assert {tuple(r) for r in places.collect()} == {(1, 1, 40), (2, 1, 40), (3, 1, 40)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
