@@ -169,15 +169,14 @@ def catch_up(
     size = chunk_files or max(len(todo), 1)
     left = len(todo) if stop_after is None else stop_after
     for start in range(0, len(todo), size):
-        chunk = todo[start:start + size]
-        if left <= 0:
+        chunk = todo[start:start + min(size, left)]
+        if not chunk:
             break
         if len(chunk) == 1:
             (name, landed), = chunk
             import_snapshot(table, lines.where(F.col("source_file") == F.lit(name)), name, landed, policy)
         else:
-            commits = _replay_chunk(table, lines, chunk, policy)
-            table.commit_many(commits[:left])
+            table.commit_many(_replay_chunk(table, lines, chunk, policy))
         left -= len(chunk)
     names = {n for n, _ in todo}
     return [r for r in table.records() if r["source_file"] in names]

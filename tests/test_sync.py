@@ -203,6 +203,14 @@ def test_replaying_a_file_changes_only_lineage(spark):
         assert second[k]["imported_at"] == T2
 
 
+def test_a_stopped_catch_up_writes_only_the_versions_it_commits(spark):
+    rows, raw, files = _three_files(spark)
+    table = _table(spark, rows, "stopped-early")
+    catch_up(table, raw, files, stop_after=2)
+    written = {folder for folder in table.folder_sizes() if "/_r=" in folder}
+    assert written == {path for record in table.records() for path in record["data_paths"] if "/_r=" in path}
+
+
 @pytest.mark.parametrize("on_duplicate", ["fail", "latest"])
 def test_versions_come_dealt_by_file_so_that_lines_move_once(spark, on_duplicate):
     raw = raw_lines(spark, [line(f"{name}.csv", f"SN-{i}") for name in "abc" for i in range(40)])
