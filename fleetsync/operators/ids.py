@@ -1,10 +1,10 @@
 """Dense row ids that continue a stored last id, computed without a single-task window.
 
 Rows are sorted within their partitions by the group that must number
-first (for example the file's landing rank) and checkpointed to the shared
-checkpoint folder, which fixes partition boundaries and row order even if an
-executor is lost and work is retried. Each (group, partition) slice is then
-a contiguous run of ``monotonically_increasing_id`` values. Counting the
+first (for example the file's landing rank) and stored as Parquet below the
+shared checkpoint folder together with their partition and position, which
+stay the same however the files are read later or work is retried. Each (group,
+partition) slice is a contiguous run of positions. Counting the
 slices gives a small table (groups x partitions) whose running totals are
 the offsets; joining them back numbers every row as
 ``start + offset + position in slice``. The result is dense, unique, ordered
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsync.session import broadcast_if_small, checkpoint_dir
+from fleetsync.session import broadcast_if_small, new_work_folder
 
 
 def assign_ids(
@@ -30,12 +30,13 @@ def assign_ids(
     With ``group_col``, every row of a smaller group value gets a smaller id
     than every row of a larger one. ``id_col`` is placed first.
     """
-    checkpoint_dir(df.sparkSession)
-    group = F.col(group_col) if group_col else F.lit(0)
-    stable = df.withColumn("_grp", group).sortWithinPartitions("_grp").checkpoint(eager=True)
-    tagged = stable.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
+    spark, path = df.sparkSession, new_work_folder(df.sparkSession, "ids")
+    placed = df.drop(id_col).withColumn("_grp", F.col(group_col) if group_col else F.lit(0))
+    if group_col:
+        placed = placed.sortWithinPartitions("_grp")
+    placed = placed.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+    placed.write.option("compression", "zstd").parquet(path)
+    tagged = spark.read.schema(placed.schema).parquet(path)
     slices = tagged.groupBy("_grp", "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
     )

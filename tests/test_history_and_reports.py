@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsync.operators import maintenance, reports, snapshots
 from fleetsync.operators.ids import assign_ids
+from fleetsync.operators.snapshots import serial_spellings
 from fleetsync.plans import jobs
 from fleetsync.plans.catchup import replay_history
 from fleetsync.session import new_work_folder
@@ -177,3 +178,10 @@ def test_publish_writes_parquet_csv_and_view(spark, tmp_path):
         assert sorted(map(tuple, csv_back.collect()), key=str) == sorted(map(tuple, parquet_back.collect()), key=str)
         counts.append(parquet_back.count())
     assert sorted(counts) == [1, 2]
+
+
+def test_ids_are_numbered_from_rows_stored_in_compressed_files(spark):
+    df = spark.range(5000).select(F.lit("the same text in every row").alias("text"), (F.col("id") % 3).alias("g"), F.lit(0).cast("long").alias("id"))
+    out = assign_ids(df, 0, group_col="g")
+    assert out.inputFiles() and all(name.endswith(".zstd.parquet") for name in out.inputFiles())
+    assert out.agg(F.count_distinct("id"), F.max("id")).first()[:] == (5000, 5000)
