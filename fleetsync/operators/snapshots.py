@@ -21,7 +21,7 @@ from fleetsync.functions.text import is_blank, text_key
 from fleetsync.operators.grouping import group_text, offline_stats
 from fleetsync.operators.reports import alert_columns
 from fleetsync.operators.staging import valid_lines
-from fleetsync.session import broadcast_if_small
+from fleetsync.session import broadcast_if_small, checkpoint_dir
 
 
 def staged_count(files: DataFrame, raw: DataFrame) -> DataFrame:
@@ -78,17 +78,20 @@ def entity_spellings(clean: DataFrame) -> DataFrame:
 
 
 def serial_spellings(keyed: DataFrame) -> DataFrame:
-    """Serials seen under two or more spellings, with the number of files they occur in."""
-    per_file = keyed.groupBy("serial_number", "source_file").agg(F.count(F.lit(1)).alias("_n"))
-    per_spelling = per_file.groupBy(
-        "serial_number", text_key("serial_number").alias("_key"), "source_file"
-    ).agg(F.count(F.lit(1)).alias("_s"))
-    out = per_spelling.groupBy("_key").agg(
-        F.min("serial_number").alias("serial"),
-        F.count_distinct("serial_number").alias("spellings"),
-        F.count_distinct("source_file").alias("files"),
-    )
-    return out.where(F.col("spellings") >= 2).select("serial", "spellings", "files")
+    """Serials seen under two or more spellings, with the number of files they occur in.
+
+    Spellings are compared once each; only lines of serials with several are
+    looked at again for their files.
+    """
+    checkpoint_dir(keyed.sparkSession)
+    same = Window.partitionBy(text_key("serial_number"))
+    spellings = keyed.select("serial_number").distinct().withColumns(
+        {"serial": F.min("serial_number").over(same), "spellings": F.count(F.lit(1)).over(same)}
+    )
+    several = spellings.where(F.col("spellings") >= 2).checkpoint()
+    lines = keyed.select("serial_number", "source_file").join(broadcast_if_small(several), "serial_number")
+    per_file = lines.select("serial", "spellings", "source_file").distinct()
+    return per_file.groupBy("serial", "spellings").agg(F.count("source_file").alias("files"))
 
 
 def duplicate_serials(keyed: DataFrame) -> DataFrame:

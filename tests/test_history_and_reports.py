@@ -185,3 +185,11 @@ def test_ids_are_numbered_from_rows_stored_in_compressed_files(spark):
     out = assign_ids(df, 0, group_col="g")
     assert out.inputFiles() and all(name.endswith(".zstd.parquet") for name in out.inputFiles())
     assert out.agg(F.count_distinct("id"), F.max("id")).first()[:] == (5000, 5000)
+
+
+def test_spellings_of_a_serial_are_compared_once_each(spark):
+    rows = [(f"{name}.csv", serial) for name in "abc" for serial in ("SN-1", "SN-2")] + [("c.csv", "sn-1"), ("d.csv", "SN-1 "), ("d.csv", "sn-é"), ("e.csv", "SN-E")]
+    found = serial_spellings(spark.createDataFrame(rows, "source_file string, serial_number string"))
+    assert {tuple(r) for r in found.collect()} == {("SN-1", 3, 4), ("SN-E", 2, 2)}
+    # Only serials with several spellings are grouped with their files.
+    assert "UNICODE_CI_AI" not in found._jdf.queryExecution().optimizedPlan().toString()
