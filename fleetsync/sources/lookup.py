@@ -55,9 +55,11 @@ class LookupTable:
             F.coalesce(_number_slice(F.col("offline"), bounds), F.lit(-1)).alias("offline_slice"),
         )
         sides = [column.split()[0] for column in SLICES.split(", ")]
+        # Dealt by ranges of the order in the files, so that a customer with many rows is shared by several tasks.
+        order = [*sides, "serial_number", "id"]
         (
-            placed.repartition(*sides)
-            .sortWithinPartitions(*sides, "serial_number")
+            placed.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
             .write.mode("append")
             .partitionBy(*sides)
             .option("maxRecordsPerFile", ROWS_PER_FILE)

@@ -60,3 +60,18 @@ def test_shifted_lines_are_repaired_where_one_way_fits(spark):
         assert ",".join(fields) == r["line"] if r["repaired"] else fields == [None] * 11
     assert {r["entity"] for r in found if r["repaired"]} == {"Sol, Filial", "Sol, Filial, Sul", "Sol"}
     assert sorted(r["serial_number"] for r in keyed_lines(importable(repairs)).collect()) == ["S2", "S2", "S3", "S4"]
+
+
+def test_a_customer_with_most_rows_is_laid_out_by_several_tasks(spark):
+    rows = state(spark, [state_row(i, f"SN-{i}") for i in range(400)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        table = LookupTable(spark, new_work_folder(spark, "hot")).create(rows, slices=1)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    per_file = [r["count"] for r in table.rows().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 400 and max(per_file) <= 200
