@@ -226,3 +226,16 @@ def test_versions_come_dealt_by_file_so_that_lines_move_once(spark, on_duplicate
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_repeats_resolved_in_a_backlog_keep_each_serials_latest_line(spark):
+    table = _table(spark, [state_row(1, "SN-1")], "latest-backlog")
+    raw = raw_lines(spark, [
+        line("a.csv", "sn-1", check_in="2026-01-02 08:00:00", entity="B"), line("a.csv", "SN-1", check_in=None, entity="C"),
+        line("a.csv", "sn-é", check_in="2026-01-01 08:00:00", entity="D"), line("a.csv", "SN-E", check_in="2026-01-03 08:00:00", entity="E"),
+        line("b.csv", "SN-1", entity="F"), line("b.csv", "SN-É ", entity="G"),
+    ])
+    catch_up(table, raw, [("a.csv", T1), ("b.csv", T2)], ImportPolicy(on_duplicate="latest"))
+    after = table.read_after(["a.csv", "b.csv"]).select("after", "serial_number", "entity").collect()
+    assert {tuple(r) for r in after} == {("a.csv", "SN-1", "B"), ("a.csv", "SN-E", "E"), ("b.csv", "SN-1", "F"), ("b.csv", "SN-E", "G")}
+    assert len(after) == 4
