@@ -247,9 +247,10 @@ def replay_sync(
     )
 
     # -- the table after every applied file ---------------------------------
-    updated = islands.where(F.col("_i") > F.col("_s")).select("_r", "_key", "_s", "_line").join(
-        members.drop("_e"), ["_key", "_s"]
-    )
+    # Nearly every line is among these rows. Their files are small for their number, so without
+    # the hint Spark would send them all to every task.
+    later = islands.where(F.col("_i") > F.col("_s")).select("_r", "_key", "_s", "_line").hint("merge")
+    updated = later.join(members.drop("_e"), ["_key", "_s"])
     rows = updated.select("_r", "_line", "id", "serial_number").unionByName(
         inserted.select("_r", "_line", "id", "serial_number")
     )

@@ -43,11 +43,22 @@ FOLDER_OF_FILE = "/data/(v[^/]+(/_r=[0-9]+)?)/[^/]+$"
 # About how many rows a data file holds.
 ROWS_PER_FILE = 2_000_000
 
+# About how many rows a task sorts before it writes them: few enough for its memory.
+ROWS_PER_TASK = 100_000
+# Spark deals rows to this many partitions as they come; for more it gathers them in memory first.
+UNSORTED_PARTITIONS = 200
+
 
 def spread_versions(df: DataFrame, rows: int, by: str) -> DataFrame:
     """Deal rows to tasks by version (``_r``) and, for about ``rows`` in all, by a ``_part`` that the number ``by`` gives."""
     parts = max(1, rows // ROWS_PER_FILE)
-    return df.withColumn("_part", F.pmod(by, F.lit(parts))).repartition("_r", "_part")
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, version_tasks(rows))
+    return df.withColumn("_part", F.pmod(by, F.lit(parts))).repartition(tasks, "_r", "_part")
+
+
+def version_tasks(rows: int) -> int:
+    """How many tasks write ``rows`` rows, so that each can sort its share in memory."""
+    return max(min(rows // ROWS_PER_TASK, UNSORTED_PARTITIONS), rows // (10 * ROWS_PER_TASK), 1)
 
 
 @dataclass

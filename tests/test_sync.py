@@ -13,7 +13,7 @@ from fleetsync.plans.catchup import catch_up
 from fleetsync.plans.imports import ImportPolicy, apply_snapshots
 from fleetsync.plans.replay import replay_sync
 from fleetsync.session import new_work_folder
-from fleetsync.sources.store import StoredTable
+from fleetsync.sources.store import ROWS_PER_TASK, StoredTable, spread_versions
 from tests.builders import line, raw_lines, state, state_row
 
 T1 = dt.datetime(2026, 1, 1, 6, 30)
@@ -239,3 +239,15 @@ def test_repeats_resolved_in_a_backlog_keep_each_serials_latest_line(spark):
     after = table.read_after(["a.csv", "b.csv"]).select("after", "serial_number", "entity").collect()
     assert {tuple(r) for r in after} == {("a.csv", "SN-1", "B"), ("a.csv", "SN-E", "E"), ("b.csv", "SN-1", "F"), ("b.csv", "SN-E", "G")}
     assert len(after) == 4
+
+
+def test_a_task_writes_few_enough_rows_to_sort_them_in_memory(spark):
+    rows = 15_000_000
+    dealt = spread_versions(spark.range(10).withColumn("_r", F.lit(1)), rows, "id")
+    assert rows / dealt.rdd.getNumPartitions() <= ROWS_PER_TASK
+
+
+def test_rows_of_later_files_are_not_sent_to_every_task(spark):
+    raw = raw_lines(spark, [line("a.csv", "SN-1"), line("b.csv", "SN-1")])
+    replay = replay_sync(state(spark, [state_row(1, "SN-1")]), raw, [("a.csv", T1), ("b.csv", T2)], 1)
+    assert "strategy=merge" in replay.versions._jdf.queryExecution().optimizedPlan().toString()
