@@ -117,7 +117,8 @@ def import_with_upkeep(
     # Run number k leaves the rows that are there by then and not purged up to then.
     stays = rows.where(F.col("_until") > F.col("_from"))
     versions = stays.select(F.explode(F.sequence(F.col("_from"), F.col("_until") - 1)).alias("_r"), *TABLE_COLUMNS)
-    folder = table.write_versions(versions, batch, rows.count(), "serial_number")
+    total = stays.agg(F.sum(F.col("_until") - F.col("_from"))).first()[0] or 0
+    folder = table.write_versions(versions, batch, total, "serial_number")
     versions = spark.read.schema(versions.schema).parquet(folder)
     remaining = _count_by(versions, "_r")
     inserted = _count_by(fresh, "_r")
