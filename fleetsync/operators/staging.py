@@ -64,10 +64,10 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return validate_snapshot(raw)[0]
 
 
-def clean_snapshot(valid: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def clean_snapshot(valid: DataFrame, date_formats: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Typed lines: eight texts trimmed of spaces, two dates and the day count parsed.
 
-    No line is dropped here, whatever its serial.
+    No line is dropped here, whatever its serial. The columns ``keep`` stay as they are.
     """
     out = []
     for name in FILE_FIELDS:
@@ -77,7 +77,7 @@ def clean_snapshot(valid: DataFrame, date_formats: Sequence[str] = ()) -> DataFr
             out.append(parse_days(name).alias(name))
         else:
             out.append(parse_timestamp(name, date_formats).alias(name))
-    return valid.select(F.col("source_file"), *out)
+    return valid.select(F.col("source_file"), *keep, *out)
 
 
 def drop_blank_keys(clean: DataFrame) -> DataFrame:

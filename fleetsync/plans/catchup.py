@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetsync.functions.text import text_key
+from fleetsync.operators.grouping import plain_keys, with_plain_key
 from fleetsync.operators.ids import assign_ids
-from fleetsync.operators.staging import clean_snapshot, drop_blank_keys, with_reason
+from fleetsync.operators.staging import drop_blank_keys, with_reason
 from fleetsync.plans.imports import HISTORY, ImportPolicy, import_snapshot, quarantine_path
-from fleetsync.plans.replay import RUN_COLUMNS, replay_sync
+from fleetsync.plans.replay import RUN_COLUMNS, clean_once, replay_sync
 from fleetsync.schema import FILE_FIELDS, OUTCOME_SQL_ERROR, OUTCOME_SUCCESS, TABLE_COLUMNS
-from fleetsync.session import broadcast_if_small
+from fleetsync.session import broadcast_if_small, checkpoint_dir
 from fleetsync.sources.store import APPEND, REPLACE, UNCHANGED, Commit, StoredTable
 
 
@@ -73,37 +73,29 @@ def replay_history(
     """
     spark = history.sparkSession
     ranked = broadcast_if_small(ranked_files(spark, files))
-    tagged = with_reason(lines).join(ranked, "source_file")
+    cleaned = clean_once(lines, ranked.withColumnRenamed("_i", "_r"), policy.date_formats).withColumnRenamed("_r", "_i")
     figures = {
         r["_i"]: r
-        for r in tagged.groupBy("_i")
-        .agg(
-            F.count(F.lit(1)).alias("staged"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        )
-        .collect()
+        for r in cleaned.groupBy("_i").agg(F.count(F.lit(1)).alias("staged"), F.count("reason").alias("rejected")).collect()
     }
 
     def fig(i: int, name: str) -> int:
         return int(figures[i][name]) if i in figures else 0
 
     failed = {i for i in range(1, len(files) + 1) if policy.reject_invalid and fig(i, "rejected")}
-    valid = tagged.where(F.col("reason").isNull() & ~F.col("_i").isin(list(failed) or [-1]))
-    keyed = drop_blank_keys(
-        clean_snapshot(valid.drop("reason", "_i", "_landed"), policy.date_formats)
-    ).join(ranked, "source_file")
+    keyed = drop_blank_keys(cleaned).where(~F.col("_i").isin(list(failed) or [-1]))
+    seen = history.select("serial_number", F.col("check_in").alias("_hc")).where(F.col("serial_number").isNotNull())
+    checkpoint_dir(spark)
+    keys = plain_keys(keyed.select("serial_number").union(seen.select("serial_number"))).checkpoint()
+    keys = broadcast_if_small(keys)
 
     # The first line of the first file reporting each pair; one row per pair.
     line = F.struct(F.col("_i"), *[F.col(c) for c in FILE_FIELDS])
-    first = keyed.groupBy(text_key("serial_number").alias("_key"), F.col("check_in").alias("_ci")).agg(
-        F.min(line).alias("_line")
-    )
-    seen = history.select(F.col("serial_number").alias("_hs"), F.col("check_in").alias("_hc")).where(
-        F.col("_hs").isNotNull()
-    )
+    first = with_plain_key(keyed.drop("_line"), keys).groupBy("_key", F.col("check_in").alias("_ci")).agg(F.min(line).alias("_line"))
+    seen = with_plain_key(seen, keys).select(F.col("_key").alias("_hk"), "_hc")
     fresh = first.join(
         seen,
-        (first["_key"] == text_key(seen["_hs"])) & first["_ci"].eqNullSafe(seen["_hc"]),
+        (first["_key"] == seen["_hk"]) & first["_ci"].eqNullSafe(seen["_hc"]),
         "left_anti",
     ).select(F.col("_line._i").alias("_i"), *[F.col("_line")[c].alias(c) for c in FILE_FIELDS])
     fresh = fresh.join(ranked, "_i").select(

@@ -101,6 +101,21 @@ def _catalogue(spark: SparkSession, files: Sequence[tuple[str, dt.datetime]]) ->
     return spark.createDataFrame([(n, t, i + 1) for i, (n, t) in enumerate(files)], schema)
 
 
+def clean_once(lines: DataFrame, files: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """The cleaned lines of ``files`` (``source_file``, ``_r``), numbered by ``_line`` and stored.
+
+    Reading and cleaning text is slow, so every later step takes the stored lines. An invalid
+    line has its ``reason`` and no fields.
+    """
+    tagged = with_reason(lines).join(files.select("source_file", "_r"), "source_file")
+    tagged = tagged.withColumns({c: F.when(F.col("reason").isNull(), F.col(c)) for c in FILE_FIELDS})
+    cleaned = clean_snapshot(tagged, date_formats, keep=("_r", "reason"))
+    numbered = cleaned.select("_r", "reason", F.monotonically_increasing_id().alias("_line"), *FILE_FIELDS)
+    path = new_work_folder(lines.sparkSession, "lines")
+    numbered.write.option("compression", "zstd").parquet(path)
+    return lines.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def _with_fields(rows: DataFrame, lines: DataFrame, count: int) -> DataFrame:
     """``rows`` (``_r``, ``_line``, id and serial) with the other fields of their lines; about ``count`` in all.
 
@@ -138,14 +153,20 @@ def replay_sync(
     names = {i + 1: n for i, (n, _) in enumerate(files)}
     landed = {i + 1: t for i, (_, t) in enumerate(files)}
 
-    tagged = with_reason(lines).join(cat_b.select("source_file", "_r"), "source_file")
+    work = new_work_folder(spark, "replay")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    staged_lines = clean_once(lines, cat_b, policy.date_formats)
     per_file = {
         r["_r"]: r
-        for r in tagged.groupBy("_r")
+        for r in staged_lines.groupBy("_r")
         .agg(
             F.count(F.lit(1)).alias("staged"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-            F.count_if(F.col("reason").isNull() & ~is_blank("serial_number")).alias("keyed"),
+            F.count("reason").alias("rejected"),
+            F.count_if(~is_blank("serial_number")).alias("keyed"),
         )
         .collect()
     }
@@ -153,17 +174,7 @@ def replay_sync(
     def fig(r: int, name: str) -> int:
         return int(per_file[r][name]) if r in per_file else 0
 
-    keyed = drop_blank_keys(
-        clean_snapshot(tagged.where(F.col("reason").isNull()).drop("reason"), policy.date_formats)
-    )
-    keyed = keyed.join(cat_b.select("source_file", "_r"), "source_file")
-    work = new_work_folder(spark, "replay")
-
-    def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{work}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
-
-    keyed = store(keyed.select("_r", F.monotonically_increasing_id().alias("_line"), *FILE_FIELDS), "lines")
+    keyed = drop_blank_keys(staged_lines).drop("reason")
 
     stored = initial.select(*TABLE_COLUMNS)
     with_serial = stored.where(F.col("serial_number").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsync.operators.staging import keyed_lines
 from fleetsync.operators.sync import DELETE, KEEP, UPDATE, plan_sync
-from fleetsync.plans.catchup import catch_up
+from fleetsync.plans.catchup import catch_up, replay_history
 from fleetsync.plans.imports import ImportPolicy, apply_snapshots
 from fleetsync.plans.replay import replay_sync
 from fleetsync.session import new_work_folder
@@ -251,3 +251,18 @@ def test_rows_of_later_files_are_not_sent_to_every_task(spark):
     raw = raw_lines(spark, [line("a.csv", "SN-1"), line("b.csv", "SN-1")])
     replay = replay_sync(state(spark, [state_row(1, "SN-1")]), raw, [("a.csv", T1), ("b.csv", T2)], 1)
     assert "strategy=merge" in replay.versions._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("replay", [replay_sync, replay_history])
+def test_lines_are_read_once(spark, replay):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        read.add(1)
+        return text
+
+    raw = raw_lines(spark, [line("a.csv", "SN-1"), line("a.csv", "SN-2", n_fields=10), line("b.csv", "SN-1")])
+    raw = raw.withColumn("serial_number", F.udf(count).asNondeterministic()("serial_number"))
+    runs = replay(state(spark, [state_row(1, "SN-1")]), raw, [("a.csv", T1), ("b.csv", T2)], 1).runs.collect()
+    assert [(r["staged"], r["rejected"]) for r in runs] == [(2, 1), (1, 0)]
+    assert read.value == 3
