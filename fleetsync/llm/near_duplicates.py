@@ -10,8 +10,10 @@ Documents with equal sets form a class and only its first document is
 compared, so copies never multiply pairs. Of a band's other members, each is
 first compared with the smallest one; only members that are still in
 different groups after that are compared with each other. Many of those share
-much text but not enough, so they get a longer sketch, precise enough to leave
-out nearly all pairs below the least similarity before full sets are read.
+much text but not enough, so they get a longer sketch and a bitmap of their
+set. The bitmaps bound how many shingles two sets can share, which leaves out
+nearly all pairs below the least similarity, and no other, before full sets are
+read. So a large group of texts that are almost similar enough makes few pairs.
 """
 
 from __future__ import annotations
@@ -43,7 +45,11 @@ SKETCH_BITS, SKETCH_DIFFERENCE = 128, 42
 # The longer sketch: such pairs differ in 256 of its bits on average, and in more than 331 with a chance under one in a million.
 LONG_SKETCH_BITS, LONG_SKETCH_DIFFERENCE = 2048, 331
 
+# Bits of a set's bitmap. Sets of up to some thousand shingles leave enough of them free to tell pairs apart.
+BITMAP_BITS = 2048
+
 FEATURES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
+LONG_SKETCHES = "doc_id long, long_sketch array<long>, bitmap array<long>, hidden long"
 
 _FIFTH = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.array([0x85EBCA6B, 0xC2B2AE35], np.uint32)
@@ -145,10 +151,23 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
+def _bitmap(shingle_set: np.ndarray) -> np.ndarray:
+    """One bit for each shingle, at a place that its hash gives; several may share one."""
+    bits = np.zeros(BITMAP_BITS, np.uint8)
+    bits[shingle_set % np.uint64(BITMAP_BITS)] = 1
+    return bits
+
+
 def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Long sketches and bitmaps; ``hidden`` is how many of a set's shingles have no bit of their own."""
     for ids, texts in _parts(batches):
-        signatures = np.stack([signature(shingles(text), LONG_SKETCH_BITS) for text in texts])
-        yield pa.RecordBatch.from_arrays([ids, _lists(_bits(signatures))], ["doc_id", "long_sketch"])
+        sets = [shingles(text) for text in texts]
+        signatures = np.stack([signature(found, LONG_SKETCH_BITS) for found in sets])
+        bitmaps = np.stack([_bitmap(found) for found in sets])
+        hidden = np.array([len(found) for found in sets]) - bitmaps.sum(1, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [ids, _lists(_bits(signatures)), _lists(_bits(bitmaps)), pa.array(hidden)], ["doc_id", "long_sketch", "bitmap", "hidden"]
+        )
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -174,6 +193,12 @@ def _differing(bits: int, sketch: str) -> F.Column:
     return sum((F.bit_count(F.col(f"a_{sketch}")[i].bitwiseXOR(F.col(f"b_{sketch}")[i])) for i in range(bits // 64)), F.lit(0))
 
 
+def _most_shared() -> F.Column:
+    """The most shingles that the sets of ``a`` and ``b`` can share: those of one set less its bits that the other lacks."""
+    common = F.zip_with("a_bitmap", "b_bitmap", lambda a, b: F.bit_count(a.bitwiseAND(b)))
+    return F.aggregate(common, F.least("a_hidden", "b_hidden"), lambda total, bits: total + bits)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The pairs (a, b) whose full sets reach the least similarity, stored in ``folder``."""
     spark = pairs.sparkSession
@@ -233,13 +258,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     split = grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
     grouped.join(split, "band", "left_semi").write.parquet(f"{work}/apart")
     apart = spark.read.parquet(f"{work}/apart")
-    _texts_of(docs, apart, f"{work}/sketched").mapInArrow(_long_sketches, "doc_id long, long_sketch array<long>").write.parquet(f"{work}/sketches")
+    _texts_of(docs, apart, f"{work}/sketched").mapInArrow(_long_sketches, LONG_SKETCHES).write.parquet(f"{work}/sketches")
     apart = apart.join(spark.read.parquet(f"{work}/sketches").join(features.select("doc_id", "n_shingles", "sketch", "bands"), "doc_id"), "doc_id")
     a, b = (apart.select(*(F.col(c).alias(f"{side}_{c}") for c in apart.columns)) for side in "ab")
     small, large = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
     across = a.join(b, (F.col("a_band") == F.col("b_band")) & (F.col("a_part") < F.col("b_part"))
                     & (100 * small >= SIMILARITY_PERCENT * large) & (_differing(SKETCH_BITS, "sketch") <= SKETCH_DIFFERENCE)
                     & (_differing(LONG_SKETCH_BITS, "long_sketch") <= LONG_SKETCH_DIFFERENCE)
+                    & ((100 + SIMILARITY_PERCENT) * _most_shared() >= SIMILARITY_PERCENT * (small + large))
                     # Pairs that meet in several bands count in the first of them.
                     & (F.array_intersect("a_bands", "b_bands")[0] == F.col("a_band")))
     across = across.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()

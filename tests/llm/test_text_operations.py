@@ -171,6 +171,22 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
 
+def test_many_texts_that_are_almost_similar_make_few_pairs(spark, monkeypatch):
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, docs, folder):
+        compared.append(pairs.count())
+        return confirmed(pairs, docs, folder)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    # Any two of these texts share 140 of 204 shingles.
+    shared = " ".join(f"word{i}" for i in range(144))
+    texts = [(n, f"{shared} " + " ".join(f"only{n}of{i}" for i in range(32))) for n in range(150)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(found) == 150 and all(r["kept"] for r in found)
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_one_of_each_is_kept_among_rows_without_an_id(spark):
     texts = ["one two three four five six", "red green blue", "red green blue", "sun moon", "one two three four five six"]
     rows = spark.createDataFrame(list(zip([1, None, None, None, None, 2], [*texts, "rain"])), "doc_id long, text string")
