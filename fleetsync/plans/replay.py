@@ -51,7 +51,7 @@ from fleetsync.schema import (
     TABLE_COLUMNS,
 )
 from fleetsync.session import broadcast_if_small, new_work_folder
-from fleetsync.sources.store import spread_versions
+from fleetsync.sources.store import sorting_tasks, spread_versions
 
 RUN_COLUMNS = [
     "run_at",
@@ -175,6 +175,8 @@ def replay_sync(
         return int(per_file[r][name]) if r in per_file else 0
 
     keyed = drop_blank_keys(staged_lines).drop("reason")
+    # Lines compress so well that Spark, going by their bytes, would give each task more than it can sort in memory.
+    tasks = sorting_tasks(spark, sum(fig(r, "keyed") for r in per_file))
 
     stored = initial.select(*TABLE_COLUMNS)
     with_serial = stored.where(F.col("serial_number").isNotNull())
@@ -186,7 +188,8 @@ def replay_sync(
     latest = policy.on_duplicate == "latest"
     rank = [F.col("check_in").isNotNull(), F.col("check_in")] if latest else []
     line = F.struct(*rank, F.col("_line"), F.nullif(F.col("serial_number"), F.col("_key")).alias("_as"))
-    groups = serials.groupBy("_r", "_key").agg((F.lit(1).cast("long") if latest else F.count(F.lit(1))).alias("_n"), F.max(line).alias("_one"))
+    dealt = serials.select("_r", "_key", line.alias("_one")).repartition(tasks, "_r", "_key")
+    groups = dealt.groupBy("_r", "_key").agg((F.lit(1).cast("long") if latest else F.count(F.lit(1))).alias("_n"), F.max("_one").alias("_one"))
     groups = store(groups.select("_r", "_key", "_n", "_one._line", "_one._as"), "groups")
     stored_ids = with_plain_key(with_serial.select("id", "serial_number"), keys)
     stored_keys = stored_ids.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).select(F.lit(0).alias("_r"), "_key", "_n")
@@ -235,7 +238,7 @@ def replay_sync(
         .unionByName(stored_keys.withColumn("_i", F.lit(0)), allowMissingColumns=True)
     )
     by_key = Window.partitionBy("_key").orderBy("_i")
-    islands = present.withColumn("_island", F.col("_i") - F.row_number().over(by_key))
+    islands = present.repartition(tasks, "_key").withColumn("_island", F.col("_i") - F.row_number().over(by_key))
     span = Window.partitionBy("_key", "_island")
     islands = store(
         islands.withColumn("_s", F.min("_i").over(span))

@@ -52,8 +52,12 @@ UNSORTED_PARTITIONS = 200
 def spread_versions(df: DataFrame, rows: int, by: str) -> DataFrame:
     """Deal rows to tasks by version (``_r``) and, for about ``rows`` in all, by a ``_part`` that the number ``by`` gives."""
     parts = max(1, rows // ROWS_PER_FILE)
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, version_tasks(rows))
-    return df.withColumn("_part", F.pmod(by, F.lit(parts))).repartition(tasks, "_r", "_part")
+    return df.withColumn("_part", F.pmod(by, F.lit(parts))).repartition(sorting_tasks(df.sparkSession, rows), "_r", "_part")
+
+
+def sorting_tasks(spark: SparkSession, rows: int) -> int:
+    """As :func:`version_tasks`, but at least one for every core."""
+    return max(spark.sparkContext.defaultParallelism, version_tasks(rows))
 
 
 def version_tasks(rows: int) -> int:

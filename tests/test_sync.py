@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetsync.operators.staging import keyed_lines
 from fleetsync.operators.sync import DELETE, KEEP, UPDATE, plan_sync
+from fleetsync.plans import replay
 from fleetsync.plans.catchup import catch_up, replay_history
 from fleetsync.plans.imports import ImportPolicy, apply_snapshots
 from fleetsync.plans.replay import replay_sync
 from fleetsync.session import new_work_folder
+from fleetsync.sources import store
 from fleetsync.sources.store import ROWS_PER_TASK, StoredTable, spread_versions
 from tests.builders import line, raw_lines, state, state_row
 
@@ -266,3 +268,12 @@ def test_lines_are_read_once(spark, replay):
     runs = replay(state(spark, [state_row(1, "SN-1")]), raw, [("a.csv", T1), ("b.csv", T2)], 1).runs.collect()
     assert [(r["staged"], r["rejected"]) for r in runs] == [(2, 1), (1, 0)]
     assert read.value == 3
+
+
+def test_serials_of_a_backlog_are_sorted_in_enough_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "new_work_folder", lambda _, name: f"{tmp_path}/{name}")
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 4)
+    raw = raw_lines(spark, [line(name, f"SN-{i}") for name in ("a.csv", "b.csv") for i in range(200)])
+    replay.replay_sync(state(spark, []), raw, [("a.csv", T1), ("b.csv", T2)], 0)
+    for sorted_rows in ("groups", "islands"):
+        assert len(spark.read.parquet(f"{tmp_path}/replay/{sorted_rows}").inputFiles()) > 50
