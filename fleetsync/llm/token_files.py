@@ -154,6 +154,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
             out.write(ids.astype(dtype).tobytes())
             counts.append(sizes + 1)
             n_ids += len(ids)
+    encode.forget()
     if out is None:
         return
     keys, ends = pa.chunked_array(keys), np.cumsum(np.concatenate(counts))

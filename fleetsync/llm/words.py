@@ -17,11 +17,14 @@ from pyspark.sql import SparkSession
 SPACES = r"[\x20\x09-\x0D]+"
 
 # Texts are handled in slices of about this many bytes, so memory does not grow with a batch.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 # Bytes of texts in one batch between Spark and a Python worker.
 BATCH_BYTES = 4 << 20
 
+# Bytes that a task gathers of each Parquet file before it writes them out.
+WRITE_BLOCK = 16 << 20
+
 # Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 
@@ -45,11 +48,12 @@ def tokenizer_path(name: str) -> str:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """From now on the session hands texts to Python in batches of a few megabytes, however long they are.
+    """From now on the session hands texts to Python, and writes them to Parquet, in batches of a few megabytes.
 
-    Python workers keep the memory that their largest batch took.
+    Python workers keep the memory that their largest batch took, and a task holds all of a Parquet row group.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set("parquet.block.size", WRITE_BLOCK)
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -217,6 +221,13 @@ class TextEncoder:
             self.learned.add(*self._encode_words([w.decode() for w in self.learned.new]))
         return numbers, sizes
 
+    def forget(self) -> None:
+        """Gives back the memory of all remembered words: a worker lives on after its task and may do other work next."""
+        self.learned = _Learned()
+        if self.pieces:
+            self.pieces.learned = _Learned()
+        pa.default_memory_pool().release_unused()
+
     def count(self, texts: list[bytes]) -> np.ndarray:
         """Number of tokens of each text."""
         counts = []

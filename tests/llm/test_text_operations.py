@@ -22,7 +22,7 @@ from fleetsync.llm.groups import connect
 from fleetsync.llm.html_blocks import blocks
 from fleetsync.llm.known_licences import BSD_3, ISC, LONG_TEXTS, MIT
 from fleetsync.llm.page_layouts import labelled_pages
-from fleetsync.llm.words import TextEncoder, tokenizer_path
+from fleetsync.llm.words import TextEncoder, encoder, tokenizer_path
 from fleetsync.session import new_work_folder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, epoch string, band int, part string"
@@ -105,6 +105,16 @@ def test_token_files_round_trip(docs, texts, empty):
     assert token_files.encode_documents(empty).collect() == []
 
 
+def test_a_worker_forgets_the_words_of_token_files_it_has_written(texts):
+    path, written = tokenizer_path("word_bpe_49k.json"), [t.encode() for t in texts.values() if t]
+    encode = encoder(path)
+    before = [ids.tolist() for ids, _ in encode.encode(written)]
+    assert len(encode.learned)
+    assert list(token_files._write_shard(iter([]), "unused", path, 1)) == []
+    assert not len(encode.learned) and not len(encode.pieces.learned)
+    assert [ids.tolist() for ids, _ in encode.encode(written)] == before
+
+
 def test_token_files_keep_rows_without_or_with_equal_ids(spark):
     rows = spark.createDataFrame([(None, "a"), (None, "b"), (-7, "c"), (-7, "c"), (2**62, None)], "doc_id long, text string")
     found = token_files.encode_documents(rows).orderBy("start").collect()
